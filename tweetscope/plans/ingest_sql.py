@@ -103,3 +103,40 @@ QUARANTINE_BAD_LINES_SQL = (
     f"WITH {CLASSIFIED_LINES_SQL} SELECT line_id, file_name, line_no, status, value "
     "FROM classified_lines WHERE status IN ('malformed', 'incomplete')"
 )
+
+NONEMPTY_LINES_SQL = "SELECT line_id, value FROM tweet_lines WHERE value <> ''"
+
+VALID_TWEET_LINES_SQL = (
+    f"WITH {CLASSIFIED_LINES_SQL} SELECT line_id, status FROM classified_lines "
+    "WHERE status NOT IN ('blank', 'no_id')"
+)
+
+AUTHORS_SQL = f"WITH {TWEETS_SQL} SELECT line_id, user_id, user_name, followers_count FROM tweets"
+
+RETWEET_PARTS_SQL = (
+    f"WITH {TWEETS_SQL} SELECT line_id, is_retweet, retweeted_user_id, retweeted_tweet_id, "
+    "retweeted_user_name, retweeted_text FROM tweets"
+)
+
+RETWEETS_ONLY_SQL = f"WITH {TWEETS_SQL} SELECT {TWEET_TABLE_COLUMNS} FROM tweets WHERE is_retweet"
+
+TEXTS_SQL = f"WITH {TWEETS_SQL} SELECT line_id, text FROM tweets"
+
+SPANISH_TWEETS_SQL = f"WITH {TWEETS_SQL} SELECT {TWEET_TABLE_COLUMNS} FROM tweets WHERE language = 'es'"
+
+LANGUAGES_SQL = f"WITH {TWEETS_SQL} SELECT line_id, language FROM tweets"
+
+INTEGER_FIELDS_SQL = (
+    f"WITH {TWEETS_SQL} SELECT line_id, tweet_id, timestamp_ms, user_id, followers_count, "
+    "retweeted_tweet_id, retweeted_user_id FROM tweets"
+)
+
+# Export: merging into an empty object drops the null fields.
+EXPORT_TWEETS_JSON_SQL = f"""WITH {TWEETS_SQL}
+SELECT line_id, json_merge_patch('{{}}', json_object(
+  'tweetId', tweet_id, 'text', text, 'userId', user_id, 'userName', user_name,
+  'language', language, 'followersCount', followers_count, 'isRetweeted', is_retweet,
+  'retweetedUserId', retweeted_user_id, 'retweetedTweetId', retweeted_tweet_id,
+  'retweetedUserName', retweeted_user_name, 'timestampMs', timestamp_ms,
+  'retweetedText', retweeted_text))::VARCHAR AS json
+FROM tweets"""
