@@ -48,6 +48,8 @@ from tweetscope.schema import (
 
 ON_ERROR_MODES = ("fail", "drop")
 
+_SYNTAX_PROBE_SCHEMA = "`_syntax_probe` string, `_corrupt` string"
+
 
 def filter_nonempty_lines(lines: DataFrame) -> DataFrame:
     """Drop zero-length lines; lines of white space stay (they are malformed)."""
@@ -69,13 +71,17 @@ def _malformed(value: Column, j: Column) -> Column:
     """True if the line is not one JSON object, white space around it allowed.
 
     Spark flags a record as corrupt both for broken JSON and for a nested
-    value of the wrong kind; only for flagged lines is the cheaper key scan
-    run to tell the two apart.  Spark's reader also stops after the first
-    value, so text after the closing brace is caught by the last test.
+    value of the wrong kind.  Only for flagged lines is the line parsed again
+    with a schema that cannot mismatch (one string field that no tweet has),
+    so a flag there means broken syntax or a value that is not an object.
+    Spark's reader also stops after the first value, so text after the
+    closing brace is caught by the last test.
     """
-    broken = F.when(j["_corrupt"].isNotNull(), F.json_object_keys(value).isNull()).otherwise(
-        F.lit(False)
-    )
+    syntax_probe = F.from_json(value, _SYNTAX_PROBE_SCHEMA, RAW_JSON_OPTIONS)
+    broken = F.when(
+        j["_corrupt"].isNotNull(),
+        syntax_probe.isNull() | syntax_probe["_corrupt"].isNotNull(),
+    ).otherwise(F.lit(False))
     trailing_text = ~F.rtrim(value, F.lit(JSON_WHITESPACE)).endswith("}")
     return j.isNull() | broken | trailing_text
 
