@@ -141,7 +141,9 @@ def validate_records(lines: DataFrame) -> DataFrame:
     """Every input line with its status and its typed tweet columns.
 
     Columns of `lines` are kept; `status` and the tweet columns are added
-    (the tweet columns are only meaningful where status is 'ok').
+    (the tweet columns are only meaningful where status is 'ok'), and
+    `deleted_id`, the tweet id a delete notice names (any status but
+    malformed).
     """
     parsed = parse_lines(lines)
     value, j = F.col("value"), F.col("j")
@@ -162,6 +164,7 @@ def validate_records(lines: DataFrame) -> DataFrame:
         retweet["retweeted_user_name"].alias("retweeted_user_name"),
         strict_long(j["timestamp_ms"]).alias("timestamp_ms"),
         retweet["retweeted_text"].alias("retweeted_text"),
+        strict_long(j["delete"]["status"]["id"]).alias("_deleted_id"),
     )
     required = ["text", "language", "timestamp_ms", "user_id", "user_name", "followers_count"]
     incomplete = ~F.col("_has_user")
@@ -179,6 +182,7 @@ def validate_records(lines: DataFrame) -> DataFrame:
         status.alias("status"),
         *[c for c in TWEET_COLUMNS if c != "is_retweet"],
         F.col("retweeted_user_name").isNotNull().alias("is_retweet"),
+        F.when(~F.col("_malformed"), F.col("_deleted_id")).alias("deleted_id"),
     )
 
 

@@ -117,3 +117,114 @@ def most_retweeted(retweets: DataFrame, k: int = 10) -> DataFrame:
 def most_retweeted_from_tweets(tweets: DataFrame, k: int = 10) -> DataFrame:
     """`most_retweeted` over a whole tweet table."""
     return most_retweeted(filter_retweets(tweets), k)
+
+
+def retweeted_author_ranking(retweets: DataFrame) -> DataFrame:
+    """(n, retweeted_user_name) for every retweeted display name, ranked."""
+    return rank_users(count_retweets_by_user(retweets))
+
+
+def retweet_counts_by_tweet(retweets: DataFrame) -> DataFrame:
+    """(n, name, text) for every retweeted tweet, ranked."""
+    return rank_top_tweets(count_retweets_by_tweet(retweets))
+
+
+def author_reach(retweets: DataFrame) -> DataFrame:
+    """Per retweeted account: retweets, distinct retweeters and their audience.
+
+    A first aggregation per (author, retweeter) keeps each retweeter's
+    largest follower count; the second sums those per author.  A famous
+    author's retweets spread over the retweeters, not into one task.
+    """
+    pairs = retweets.groupBy("retweeted_user_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("followers_count").alias("_followers")
+    )
+    return pairs.groupBy("retweeted_user_id").agg(
+        F.sum("_n").alias("retweets"),
+        F.count(F.lit(1)).alias("retweeters"),
+        F.sum("_followers").alias("reach"),
+    )
+
+
+def top_retweeters(retweets: DataFrame, k: int = 100) -> DataFrame:
+    """The k accounts that retweet the most, with distinct authors and latest name."""
+    per_user = retweets.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("retweeted_user_id").alias("distinct_authors"),
+        F.max_by("user_name", F.struct("timestamp_ms", "line_id")).alias("user_name"),
+    )
+    return per_user.orderBy(F.desc("n"), F.asc("user_id")).limit(k)
+
+
+def retweet_cascade_stats(retweets: DataFrame, burst_ms: int = 3_600_000) -> DataFrame:
+    """Per retweeted tweet: size, retweeters, first and last time, first-hour burst.
+
+    The burst count compares each retweet with its tweet's first time.  Rows
+    are first folded to one per (tweet, time), then joined to the per-tweet
+    first time, so a viral tweet contributes its distinct times, not every
+    retweet, to that join.
+    """
+    stats = retweets.groupBy("retweeted_tweet_id").agg(
+        F.min("retweeted_user_id").alias("retweeted_user_id"),
+        F.count(F.lit(1)).alias("retweets"),
+        F.countDistinct("user_id").alias("retweeters"),
+        F.min("timestamp_ms").alias("first_ms"),
+        F.max("timestamp_ms").alias("last_ms"),
+    )
+    per_time = retweets.groupBy("retweeted_tweet_id", "timestamp_ms").agg(F.count(F.lit(1)).alias("_c"))
+    burst = (
+        per_time.join(stats.select("retweeted_tweet_id", "first_ms"), "retweeted_tweet_id")
+        .where(F.col("timestamp_ms") < F.col("first_ms") + burst_ms)
+        .groupBy("retweeted_tweet_id")
+        .agg(F.sum("_c").alias("first_hour"))
+    )
+    return stats.join(burst, "retweeted_tweet_id").select(
+        "retweeted_tweet_id", "retweeted_user_id", "retweets", "retweeters", "first_ms", "last_ms", "first_hour"
+    )
+
+
+def retweet_graph_edges(retweets: DataFrame) -> DataFrame:
+    """(user_id, retweeted_user_id, n): who retweets whom, self-loops kept."""
+    return retweets.groupBy("user_id", "retweeted_user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def most_retweeted_by_account_id(retweets: DataFrame, k: int = 10) -> DataFrame:
+    """Most retweeted job keyed by account and tweet ids.
+
+    Authors rank by retweets, ties by smaller id; each author's winning
+    tweet ids are kept with the name and text of that tweet's latest retweet.
+    """
+    counts = retweets.groupBy("retweeted_user_id", "retweeted_tweet_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max_by(
+            F.struct(NAME, TEXT), F.struct("timestamp_ms", "line_id")
+        ).alias("_latest"),
+    )
+    winners = top_tweets_of_top_authors(
+        counts, k, author="retweeted_user_id", tweet="retweeted_tweet_id"
+    )
+    return winners.select(
+        "n",
+        "retweeted_user_id",
+        "retweeted_tweet_id",
+        F.col("_latest." + NAME).alias(NAME),
+        F.col("_latest." + TEXT).alias(TEXT),
+    ).orderBy(F.desc("n"), "retweeted_user_id", "retweeted_tweet_id")
+
+
+def most_retweeted_per_group(retweets: DataFrame, by: str, k: int) -> DataFrame:
+    """`most_retweeted` applied within every value of column `by`."""
+    keyed = retweets.where(F.col(NAME).isNotNull() & F.col(TEXT).isNotNull())
+    counts = count_retweets_by_tweet(keyed, by=[by])
+    winners = top_tweets_of_top_authors(counts, k, by=[by])
+    return winners.select(by, "n", NAME, TEXT).orderBy(by, F.desc("n"), NAME, TEXT)
+
+
+def top_authors_by_id(retweets: DataFrame, k: int = 10) -> DataFrame:
+    """(retweeted_user_id, n) for the k most retweeted accounts, ties by id."""
+    return (
+        retweets.groupBy("retweeted_user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), F.asc("retweeted_user_id"))
+        .limit(k)
+    )

@@ -8,7 +8,7 @@ never pile up in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetscope.functions import text as tx
@@ -66,3 +66,192 @@ def mention_frequency(tweets: DataFrame) -> DataFrame:
 def word_counts_by(tweets: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """(by..., word, n): token occurrences per group, empty token included."""
     return _count_exploded(tweets, tx.tokens(F.col("text")), "word", by=by)
+
+
+def word_frequency_by_language(tweets: DataFrame) -> DataFrame:
+    """(language, word, n) for every stored language, in one pass."""
+    return word_counts_by(tweets, ("language",)).select("language", "word", "n")
+
+
+def word_frequency_by_day(tweets: DataFrame) -> DataFrame:
+    """(day, word, n): token occurrences per UTC day of tweet time."""
+    from tweetscope.functions.time import utc_day
+
+    dated = tweets.withColumn("day", utc_day(F.col("timestamp_ms")))
+    return word_counts_by(dated, ("day",)).select("day", "word", "n")
+
+
+def top_words_per_language(by_language: DataFrame, k: int = 20) -> DataFrame:
+    """(language, position, word, n): the k most frequent non-empty words.
+
+    The rank filter lets Spark keep only each task's own top k per language
+    before the exchange, so a language with a huge vocabulary moves k rows
+    per task.
+    """
+    w = Window.partitionBy("language").orderBy(F.desc("n"), F.asc("word"))
+    return (
+        by_language.where(F.col("word") != "")
+        .withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= k)
+        .select("language", "position", "word", "n")
+    )
+
+
+def vocabulary_by_language(tweets: DataFrame) -> DataFrame:
+    """(language, tweets, tokens, vocabulary, empty_tokens) in one exploded pass.
+
+    Every tweet has at least one token, so counting the tokens at position 0
+    counts the tweets.
+    """
+    exploded = tweets.select("language", F.posexplode(tx.tokens(F.col("text"))).alias("pos", "word"))
+    return exploded.groupBy("language").agg(
+        F.count(F.when(F.col("pos") == 0, 1)).alias("tweets"),
+        F.count(F.lit(1)).alias("tokens"),
+        F.countDistinct(F.when(F.col("word") != "", F.col("word"))).alias("vocabulary"),
+        F.count(F.when(F.col("word") == "", 1)).alias("empty_tokens"),
+    )
+
+
+def _occurrences_with_tweets(tweets: DataFrame, items: Column, column: str) -> DataFrame:
+    """(column, n, tweets): occurrences and tweets holding each item.
+
+    Each tweet's items are folded to (item, occurrences in this tweet) inside
+    the row, so the count of tweets needs no distinct aggregation.
+    """
+    folded = F.transform(
+        F.array_distinct(items),
+        lambda x: F.struct(x.alias("item"), F.size(F.filter(items, lambda y: y == x)).alias("k")),
+    )
+    exploded = tweets.select(F.explode(folded).alias("e"))
+    return exploded.groupBy(F.col("e.item").alias(column)).agg(
+        F.sum("e.k").cast("long").alias("n"), F.count(F.lit(1)).alias("tweets")
+    )
+
+
+def url_domain_counts(tweets: DataFrame) -> DataFrame:
+    """(host, n, tweets) for links in tweet texts."""
+    return _occurrences_with_tweets(tweets, tx.link_hosts(F.col("text")), "host")
+
+
+def emoji_frequency(tweets: DataFrame) -> DataFrame:
+    """(emoji, n, tweets), by n descending, then emoji."""
+    counts = _occurrences_with_tweets(tweets, tx.emoji(F.col("text")), "emoji")
+    return counts.orderBy(F.desc("n"), F.asc("emoji"))
+
+
+def unordered_pairs(items: Column) -> Column:
+    """Every (a, b) with a < b from an array of distinct, sorted strings."""
+    return F.flatten(
+        F.transform(
+            items,
+            lambda x, i: F.transform(
+                F.slice(items, i + 2, F.greatest(F.size(items) - i - 1, F.lit(0))),
+                lambda y: F.struct(x.alias("a"), y.alias("b")),
+            ),
+        )
+    )
+
+
+def hashtag_cooccurrence(tweets: DataFrame) -> DataFrame:
+    """(tag_a, tag_b, tweets): tweets holding both hashtags, tag_a < tag_b."""
+    tags = F.sort_array(F.array_distinct(tx.hashtags(F.col("text"))))
+    pairs = tweets.select(F.explode(unordered_pairs(tags)).alias("p"))
+    return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
+        F.count(F.lit(1)).alias("tweets")
+    )
+
+
+def word_cooccurrence(tweets: DataFrame, min_tweets: int = 20) -> DataFrame:
+    """(word_a, word_b, tweets) for word pairs held by at least `min_tweets` tweets.
+
+    A pair can only reach the threshold if both words do, so each tweet's
+    word set is first cut to words held by at least `min_tweets` tweets (an
+    exact pruning), and pairs are formed from what remains.
+    """
+    sets = tweets.select(
+        "line_id", F.explode(F.array_distinct(tx.nonempty_tokens(F.col("text")))).alias("word")
+    )
+    frequent = sets.groupBy("word").agg(F.count(F.lit(1)).alias("df")).where(
+        F.col("df") >= min_tweets
+    )
+    kept = sets.join(frequent.select("word"), "word", "left_semi")
+    per_tweet = kept.groupBy("line_id").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    pairs = per_tweet.select(F.explode(unordered_pairs(F.col("words"))).alias("p"))
+    return (
+        pairs.groupBy(F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b"))
+        .agg(F.count(F.lit(1)).alias("tweets"))
+        .where(F.col("tweets") >= min_tweets)
+    )
+
+
+def trending_words(by_day: DataFrame, min_count: int = 10, k: int = 10) -> DataFrame:
+    """Per day after the first: the k words that rose most against the day before."""
+    counts = by_day.where(F.col("word") != "")
+    first_day = counts.agg(F.min("day")).scalar()
+    today = counts.where((F.col("n") >= min_count) & (F.col("day") > first_day))
+    yesterday = counts.select(
+        F.date_add("day", 1).alias("day"), "word", F.col("n").alias("prev")
+    )
+    scored = today.join(yesterday, ["day", "word"], "left").select(
+        "day",
+        "word",
+        "n",
+        F.coalesce("prev", F.lit(0).cast("long")).alias("prev"),
+    ).withColumn("score", (F.col("n") + 1).cast("double") / (F.col("prev") + 1))
+    w = Window.partitionBy("day").orderBy(F.desc("score"), F.asc("word"))
+    return (
+        scored.withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= k)
+        .select("day", "position", "word", "n", "prev", "score")
+    )
+
+
+def tf_idf_by_day(by_day: DataFrame) -> DataFrame:
+    """(day, word, n, tf, tfidf) for the non-empty words of each day."""
+    counts = by_day.where(F.col("word") != "")
+    days = counts.select(F.countDistinct("day")).scalar()
+    day_totals = counts.groupBy("day").agg(F.sum("n").alias("_total"))
+    doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    return (
+        counts.join(day_totals, "day")
+        .join(doc_freq, "word")
+        .select(
+            "day",
+            "word",
+            "n",
+            (F.col("n") / F.col("_total")).alias("tf"),
+            ((F.col("n") / F.col("_total")) * F.log(days / F.col("_df"))).alias("tfidf"),
+        )
+    )
+
+
+def bigram_pmi(tweets: DataFrame, min_count: int = 10) -> DataFrame:
+    """(bigram, n, pmi) for adjacent pairs seen at least `min_count` times.
+
+    Unigram and bigram counts come from one exploded pass: each non-empty
+    token is exploded with its successor, and one grouping-set aggregation
+    yields the per-word counts, the per-pair counts and both totals.
+    """
+    words = tx.nonempty_tokens(F.col("text"))
+    nexts = F.transform(words, lambda _, i: F.get(words, i + 1))
+    exploded = tweets.select(F.explode(F.arrays_zip(words.alias("w"), nexts.alias("nx"))).alias("t"))
+    flat = exploded.select(F.col("t.w").alias("a"), F.col("t.nx").alias("b"))
+    agg = flat.rollup("a", "b").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count("b").alias("pairs"),
+        F.grouping_id().alias("_g"),
+    )
+    totals = agg.where(F.col("_g") == 3)
+    tokens_total = totals.select("c").scalar()
+    pairs_total = totals.select("pairs").scalar()
+    unigrams = agg.where(F.col("_g") == 1).select(F.col("a").alias("w"), F.col("c").alias("cw"))
+    bigrams = agg.where((F.col("_g") == 0) & F.col("b").isNotNull() & (F.col("c") >= min_count))
+    scored = bigrams.join(unigrams.withColumnRenamed("w", "a").withColumnRenamed("cw", "ca"), "a").join(
+        unigrams.withColumnRenamed("w", "b").withColumnRenamed("cw", "cb"), "b"
+    )
+    pmi = F.log(
+        (F.col("c") / pairs_total) / ((F.col("ca") / tokens_total) * (F.col("cb") / tokens_total))
+    )
+    return scored.select(
+        F.concat(F.col("a"), F.lit(" "), F.col("b")).alias("bigram"), F.col("c").alias("n"), pmi.alias("pmi")
+    )

@@ -50,7 +50,8 @@ typed_lines AS (
     {_string('$.retweeted_status.text')} AS rs_text,
     CASE WHEN json_type(j, '$.retweeted_status.user') = 'OBJECT'
          THEN {_long('$.retweeted_status.user.id')} END AS rs_user_id,
-    {_string('$.retweeted_status.user.name')} AS rs_user_name
+    {_string('$.retweeted_status.user.name')} AS rs_user_name,
+    CASE WHEN json_type(j) = 'OBJECT' THEN {_long('$.delete.status.id')} END AS deleted_id
   FROM parsed_lines
 ),
 ordered_retweet AS (
@@ -77,7 +78,8 @@ classified_lines AS (
     rs_id AS retweeted_tweet_id,
     CASE WHEN rt_user_id IS NOT NULL THEN rs_user_name END AS retweeted_user_name,
     timestamp_ms,
-    rt_text AS retweeted_text
+    rt_text AS retweeted_text,
+    deleted_id
   FROM ordered_retweet2
 )"""
 
@@ -86,7 +88,7 @@ TWEETS_SQL = (
     CLASSIFIED_LINES_SQL
     + """,
 tweets AS (
-  SELECT * EXCLUDE (status) FROM classified_lines WHERE status = 'ok'
+  SELECT * EXCLUDE (status, deleted_id) FROM classified_lines WHERE status = 'ok'
 )"""
 )
 

@@ -39,6 +39,16 @@ RAW_TWEET_SCHEMA = T.StructType(
                 ]
             ),
         ),
+        T.StructField(
+            "delete",
+            T.StructType(
+                [
+                    T.StructField(
+                        "status", T.StructType([T.StructField("id", T.StringType())])
+                    )
+                ]
+            ),
+        ),
         T.StructField("_corrupt", T.StringType()),
     ]
 )
