@@ -1,18 +1,16 @@
 """Stored tables that jobs merge into, run after run.
 
-A stored table lives under a root folder.  Every run writes its data into a
-new, uniquely named folder, then makes it visible by appending one row to the
-root's commit log (`_commits`, a parquet table).  Readers only see folders
-named by a commit, so a run that stops part-way leaves nothing visible, and
-rerunning it cannot apply anything twice.  Two kinds of commit exist:
-
-* a *replace* commit names folders that hold the whole current state (for
-  merges that rewrite the table);
-* an *append* commit adds one folder to those already committed (for inputs
-  that only ever grow, such as newly closed capture files).
-
-Each commit may carry several named parts (say, a table and the ledger of
-input lines already merged), which become visible together.
+A stored table lives under a root folder and is made of named parts (say, a
+table of counts and the ledger of input lines already merged).  Every run
+writes its data into a new, uniquely named folder, then makes it visible by
+appending one row to the root's commit log (`_commits`, a parquet table).
+Readers only see folders named by a commit, so a run that stops part-way
+leaves nothing visible, and rerunning it cannot apply anything twice.
+
+Each part of a commit either *replaces* what came before (a merge that
+rewrites that part) or is *appended* to it (inputs that only ever grow, such
+as a ledger of ingested files).  All parts of one commit become visible
+together.  One writer per root at a time is assumed.
 """
 
 from __future__ import annotations
@@ -27,9 +25,9 @@ from pyspark.sql import types as T
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("committed_ms", T.LongType()),
-        T.StructField("kind", T.StringType()),
         T.StructField("folder", T.StringType()),
-        T.StructField("parts", T.ArrayType(T.StringType())),
+        T.StructField("replaced", T.ArrayType(T.StringType())),
+        T.StructField("appended", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -43,8 +41,8 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def _committed_folders(spark: SparkSession, root: str) -> list[tuple[str, list[str]]]:
-    """(folder, parts) of the commits that make up the current state, oldest first.
+def committed_paths(spark: SparkSession, root: str, part: str) -> list[str]:
+    """Folders holding the current rows of one part, oldest first.
 
     The commit log holds one small row per run, so it is read to the driver.
     """
@@ -52,53 +50,67 @@ def _committed_folders(spark: SparkSession, root: str) -> list[tuple[str, list[s
     if log is None:
         return []
     rows = sorted(log.collect(), key=lambda r: (r.committed_ms, r.folder))
-    current: list[tuple[str, list[str]]] = []
+    paths: list[str] = []
     for row in rows:
-        if row.kind == "replace":
-            current = [(row.folder, list(row.parts))]
-        else:
-            current.append((row.folder, list(row.parts)))
-    return current
+        if part in (row.replaced or []):
+            paths = [f"{row.folder}/{part}"]
+        elif part in (row.appended or []):
+            paths.append(f"{row.folder}/{part}")
+    return paths
 
 
 def read_part(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
     """The committed rows of one part of a stored table (empty if none yet)."""
-    paths = [f"{folder}/{part}" for folder, parts in _committed_folders(spark, root) if part in parts]
+    paths = committed_paths(spark, root, part)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _commit(spark: SparkSession, root: str, kind: str, parts: dict[str, DataFrame]) -> str:
-    folder = f"{root.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
-    for name, df in parts.items():
+def commit(
+    spark: SparkSession,
+    root: str,
+    replace: dict[str, DataFrame] | None = None,
+    append: dict[str, DataFrame] | None = None,
+) -> str:
+    """Write the given parts into a new folder, then make them visible at once.
+
+    `replace` parts become the whole of their part; `append` parts are added
+    to the rows already committed.  Data is written first and the commit row
+    last: a run stopped before the commit row leaves an orphan folder that no
+    reader sees.
+    """
+    replace, append = replace or {}, append or {}
+    folder = f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
+    for name, df in {**replace, **append}.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    row = [(int(time.time() * 1000), kind, folder, sorted(parts))]
+    row = [(int(time.time() * 1000), folder, sorted(replace), sorted(append))]
     spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/_commits"
     )
     return folder
 
 
-def commit_replace(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> str:
-    """Write the complete new state and make it current in one step."""
-    return _commit(spark, root, "replace", parts)
+def commit_count(spark: SparkSession, root: str, part: str) -> int:
+    """How many committed folders currently make up one part."""
+    return len(committed_paths(spark, root, part))
 
 
-def commit_append(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> str:
-    """Write new rows and add them to the current state in one step."""
-    return _commit(spark, root, "append", parts)
+def keep_first(rows: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
+    """One row per `key`: the one smallest by `order` (the first seen wins).
 
-
-def keep_first(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per `key`: the one smallest by `order` (the first seen wins)."""
+    An aggregate, not a window: each task reduces its rows per key before the
+    shuffle, so a key holding a large share of the rows costs one row per task.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = rows.columns
-    best = rows.groupBy(key).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+    best = rows.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_r"))
     return best.select(*[F.col("_r." + c).alias(c) for c in cols])
 
 
-def keep_last(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+def keep_last(rows: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per `key`: the one greatest by `order` (the latest wins)."""
+    keys = [key] if isinstance(key, str) else list(key)
     cols = rows.columns
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
     return best.select(*[F.col("_r." + c).alias(c) for c in cols])
