@@ -43,7 +43,7 @@ def clean_text(text: Column) -> Column:
 def characters(text: Column) -> Column:
     """The characters of a text, padded with a space at each end."""
     padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.split(padded, "(?!^)")
+    return F.filter(F.split(padded, "(?!^)"), lambda c: c != F.lit(""))
 
 
 # Language identification -----------------------------------------------
