@@ -15,8 +15,24 @@ from tweetscope.operators.ingest import filter_retweets, ingest_tweets
 from tweetscope.sources.tables import capture_lines, read_table
 
 
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    A capture stored in a few large, unsplittable files (one parquet row
+    group each) is read by a few tasks, and the JSON parse after it would run
+    on those few cores only.  Such an input is small by nature, so shuffling
+    it round-robin costs little; a large capture has at least as many splits
+    as cores and is left as it is, with no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return capture_lines(spark, tables_dir)
+    """The raw capture lines, spread over the cores before parsing."""
+    return spread_small_input(spark, capture_lines(spark, tables_dir))
 
 
 def tweets(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tweetscope.functions import text as tx
 from tweetscope.operators import words as ops
 from tweetscope.operators.ingest import filter_language, ingest_tweets
-from tweetscope.plans.common import tweets
+from tweetscope.plans.common import lines, tweets
 from tweetscope.session import run_folder
 from tweetscope.sinks.text import sink_normalised_text as write_normalised_text
 from tweetscope.sinks.text import sink_word_counts as write_word_counts
@@ -48,27 +48,42 @@ def word_frequency_job(
 
 
 def word_frequency(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
-    """(n, word) over all tweets, written with the normalised-text side output."""
-    folder = output_folder or run_folder(spark, "word-frequency")
-    lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/tweet_lines.parquet")
-    return word_frequency_job(lines, folder, texts_folder=f"{folder}/texts", on_error="drop")
+    """(n, word) over all tweets, most frequent first.
+
+    With `output_folder`, runs the whole job instead: the normalised texts,
+    the ranked table and its text records are written there.
+    """
+    if output_folder is None:
+        return ops.word_frequency(tweets(spark, tables_dir, keep=()))
+    return word_frequency_job(
+        lines(spark, tables_dir), output_folder, texts_folder=f"{output_folder}/texts", on_error="drop"
+    )
 
 
 def word_frequency_for_language(
     spark: SparkSession, tables_dir: str, lang: str | None = "es", output_folder: str | None = None
 ) -> DataFrame:
-    """(n, word) over tweets whose stored language equals `lang` exactly."""
-    folder = output_folder or run_folder(spark, "word-frequency-lang")
-    lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/tweet_lines.parquet")
-    return word_frequency_job(lines, folder, lang=lang, on_error="drop")
+    """(n, word) over tweets whose stored language equals `lang` exactly.
+
+    With `output_folder`, the ranked table and its records are written there.
+    """
+    if output_folder is None:
+        return ops.word_frequency(tweets(spark, tables_dir, keep=()), lang)
+    return word_frequency_job(lines(spark, tables_dir), output_folder, lang=lang, on_error="drop")
 
 
 def bigram_frequency(
     spark: SparkSession, tables_dir: str, lang: str | None = None, output_folder: str | None = None
 ) -> DataFrame:
-    """(n, bigram): adjacent non-empty token pairs, written as `(n,bigram)` records."""
-    folder = output_folder or run_folder(spark, "bigram-frequency")
+    """(n, bigram): adjacent non-empty token pairs within each tweet.
+
+    With `output_folder`, the ranked table and its `(n,bigram)` records are
+    written there.
+    """
     ranked = ops.bigram_frequency(tweets(spark, tables_dir, keep=()), lang)
+    if output_folder is None:
+        return ranked
+    folder = output_folder
     ranked.write.mode("errorifexists").parquet(f"{folder}/table")
     table = spark.read.parquet(f"{folder}/table")
     write_word_counts(table, f"{folder}/records", column="bigram")
