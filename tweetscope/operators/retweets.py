@@ -76,29 +76,28 @@ def top_tweets_of_top_authors(
     author: str = NAME,
     tweet: str = TEXT,
     by: Sequence[str] = (),
-    author_order=None,
 ) -> DataFrame:
     """Winning tweets of the `k` most retweeted authors, per group of `by`.
 
     `tweet_counts` has one row per (by..., author, tweet) with its count `n`.
-    Authors rank by total count descending, then by `author_order` (default
-    the author key ascending).  Every tweet whose count equals its author's
-    highest is kept.
+    Authors rank by total count descending, then by the author key.  Every
+    tweet whose count equals its author's highest is kept.
+
+    The counts are read once: a window per author adds the author's total
+    and best count, and a dense rank over (total, author) keeps the top k
+    authors with all their tied winners.  Spark limits each task to its own
+    top k per group before the ranking exchange, so only k authors per group
+    and task move, even without a group key.
     """
-    order = author_order if author_order is not None else F.asc(author)
-    stats = tweet_counts.groupBy(*by, author).agg(
-        F.sum("n").alias("_total"), F.max("n").alias("_best")
+    per_author = Window.partitionBy(*by, author)
+    winners = (
+        tweet_counts.withColumn("_total", F.sum("n").over(per_author))
+        .withColumn("_best", F.max("n").over(per_author))
+        .where(F.col("n") == F.col("_best"))
     )
-    if by:
-        # A partitioned top-k: Spark limits each map task to its own top k per
-        # group before the exchange, so only k rows per group and task move.
-        w = Window.partitionBy(*by).orderBy(F.desc("_total"), order)
-        top = stats.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-        joined = tweet_counts.join(top.select(*by, author, "_best"), [*by, author])
-    else:
-        top = stats.orderBy(F.desc("_total"), order).limit(k)
-        joined = tweet_counts.join(F.broadcast(top.select(author, "_best")), author)
-    return joined.where(F.col("n") == F.col("_best")).drop("_best")
+    ranking = Window.partitionBy(*by).orderBy(F.desc("_total"), F.asc(author))
+    ranked = winners.withColumn("_rank", F.dense_rank().over(ranking))
+    return ranked.where(F.col("_rank") <= k).drop("_total", "_best", "_rank")
 
 
 def most_retweeted(retweets: DataFrame, k: int = 10) -> DataFrame:
