@@ -83,21 +83,24 @@ def top_tweets_of_top_authors(
     Authors rank by total count descending, then by the author key.  Every
     tweet whose count equals its author's highest is kept.
 
-    The counts are read once: a window per author adds the author's total
-    and best count, and a dense rank over (total, author) keeps the top k
-    authors with all their tied winners.  Spark limits each task to its own
-    top k per group before the ranking exchange, so only k authors per group
-    and task move, even without a group key.
+    Author totals and best counts are an aggregate, combined inside each
+    task, so an author holding a large share of the rows never lands whole
+    in one task.  Without groups the top k is a `TakeOrderedAndProject` of
+    k rows, which is the only thing broadcast; with groups Spark limits each
+    task to its own top k per group before the ranking exchange.  The counts
+    are computed once: both branches read the same shuffle.
     """
-    per_author = Window.partitionBy(*by, author)
-    winners = (
-        tweet_counts.withColumn("_total", F.sum("n").over(per_author))
-        .withColumn("_best", F.max("n").over(per_author))
-        .where(F.col("n") == F.col("_best"))
+    stats = tweet_counts.groupBy(*by, author).agg(
+        F.sum("n").alias("_total"), F.max("n").alias("_best")
     )
-    ranking = Window.partitionBy(*by).orderBy(F.desc("_total"), F.asc(author))
-    ranked = winners.withColumn("_rank", F.dense_rank().over(ranking))
-    return ranked.where(F.col("_rank") <= k).drop("_total", "_best", "_rank")
+    if by:
+        w = Window.partitionBy(*by).orderBy(F.desc("_total"), F.asc(author))
+        top = stats.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+        joined = tweet_counts.join(top.select(*by, author, "_best"), [*by, author])
+    else:
+        top = stats.orderBy(F.desc("_total"), F.asc(author)).limit(k)
+        joined = tweet_counts.join(F.broadcast(top.select(author, "_best")), author)
+    return joined.where(F.col("n") == F.col("_best")).drop("_best")
 
 
 def most_retweeted(retweets: DataFrame, k: int = 10) -> DataFrame:
