@@ -140,9 +140,11 @@ def connected_components(
     """(node, component): the smallest node id reachable from each node.
 
     Min-label propagation: every node starts with its own id and each round
-    takes the least label among itself and its neighbours, until no label
-    changes.  Rounds equal the graph's diameter, which is small for social
-    graphs.
+    takes the least label among itself and its neighbours, and then the
+    label of its label (pointer jumping), until no label changes.  Labels
+    are always ids of the same component, so the result is exact; the
+    jumping shortens long paths, so rounds grow far slower than the
+    diameter.
     """
     edges = _checkpoint(spark, edges.select(src, dst))
     adj = _checkpoint(spark, undirected(edges, src, dst))
@@ -154,11 +156,19 @@ def connected_components(
             .agg(F.min("label").alias("offer"))
             .withColumnRenamed("b", "node")
         )
-        new = labels.join(offered, "node", "left").select(
+        stepped = labels.join(offered, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("changed"),
         )
+        # Pointer jumping: a node also takes its label's own label, which
+        # halves the distance labels still have to travel.
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        new = stepped.join(parents, "label", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+            (F.col("changed") | (F.col("grand") < F.col("label"))).alias("changed"),
+        )
         new = _checkpoint(spark, new)
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.select("node", "label")
