@@ -40,3 +40,14 @@ def test_topics_cover_every_tweet_with_words(spark, small_tables_dir):
     words = m.topic_words(tweets(spark, small_tables_dir)).where(F.size("words") > 0)
     assert sum(t.tweets for t in topics) <= words.count()
     assert all(len(t.terms) == 10 for t in topics)
+
+
+def test_popularity_model_beats_the_mean_on_held_out_tweets(spark, tables_dir):
+    df = jobs.retweet_popularity_model(spark, tables_dir)
+    mean_train = df.where("split = 'train'").agg(F.avg(F.log1p("retweets"))).first()[0]
+    err = df.where("split = 'test'").agg(
+        F.sqrt(F.avg((F.log1p("predicted") - F.log1p("retweets")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.lit(mean_train) - F.log1p("retweets")) ** 2)).alias("mean"),
+    ).first()
+    assert err["model"] < err["mean"]
+    assert df.select("tweet_id").distinct().count() == df.count()
