@@ -24,8 +24,13 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     it round-robin costs little; a large capture has at least as many splits
     as cores and is left as it is, with no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read the input as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
