@@ -40,3 +40,13 @@ def test_flagship_has_no_python(spark, tables_dir):
 def test_scan_reads_only_needed_columns(spark, tables_dir):
     plan = physical_plan(word_frequency(tweets(spark, tables_dir, keep=())))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_conf_for_input_scales_partitions():
+    from tweetscope.session import TARGET_PARTITION_BYTES, conf_for_input
+
+    small = conf_for_input(10 * 1024 * 1024, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    hundred_tb = conf_for_input(100 * 1024**4, cores=8000)
+    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // TARGET_PARTITION_BYTES
+    assert hundred_tb["spark.sql.adaptive.enabled"] == "true"

@@ -9,6 +9,7 @@ folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,3 +50,27 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
+
+
+# Target size of one task's input and of one shuffle partition.  Parsed
+# tweets are several times larger in memory than on disk, so partitions are
+# kept well inside an executor core's share of memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def conf_for_input(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings sized for a capture of `input_bytes` on `cores` executor cores.
+
+    Scan splits and shuffle partitions aim at TARGET_PARTITION_BYTES each,
+    and never fall below two per core so every core has work.  Adaptive
+    execution then coalesces partitions that turn out small and splits
+    skewed ones.
+    """
+    partitions = max(2 * cores, math.ceil(input_bytes / TARGET_PARTITION_BYTES))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+    }
