@@ -67,3 +67,15 @@ def test_label_propagation_splits_two_cliques(spark):
     assert len({got[n] for n in range(10, 14)}) == 1
     assert len({got[n] for n in range(20, 24)}) == 1
     assert got[10] != got[21]
+
+
+def test_components_of_a_long_path_in_shuffled_order(spark):
+    import random
+
+    ids = list(range(1, 60))
+    random.Random(5).shuffle(ids)
+    path = [(ids[i], ids[i + 1], 1) for i in range(len(ids) - 1)] + [(100, 101, 1), (101, 101, 1), (200, 200, 1)]
+    got = {r.node: r.component for r in g.connected_components(spark, edges_df(spark, path)).collect()}
+    assert {got[i] for i in ids} == {1}
+    assert got[100] == got[101] == 100
+    assert got[200] == 200

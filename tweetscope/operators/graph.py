@@ -24,7 +24,7 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-6
 PAGERANK_MAX_ROUNDS = 300
 PAGERANK_ROUNDS_PER_CHECKPOINT = 10
-COMPONENT_MAX_ROUNDS = 1000
+COMPONENT_MAX_ROUNDS = 200
 COMMUNITY_ROUNDS = 10
 
 
@@ -130,6 +130,31 @@ def _pagerank_round(x: DataFrame, links: DataFrame, base: float, damping: float)
     )
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Undirected edge set: (a, b) and (b, a) for every pair, self-loops dropped, once."""
+    return (
+        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the least of the node's neighbourhood."""
+    least = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    linked = e.join(least, "a").where(F.col("b") > F.col("a"))
+    return _both_ways(linked.select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    smaller = e.where(F.col("b") < F.col("a"))
+    least = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    neighbours = smaller.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    itself = least.select("a", F.col("m").alias("b"))
+    return _both_ways(neighbours.unionByName(itself))
+
+
 def connected_components(
     spark: SparkSession,
     edges: DataFrame,
@@ -139,42 +164,29 @@ def connected_components(
 ) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
-    Min-label propagation: every node starts with its own id and each round
-    takes the least label among itself and its neighbours, and then the
-    label of its label (pointer jumping), until no label changes.  Labels
-    are always ids of the same component, so the result is exact; the
-    jumping shortens long paths, so rounds grow far slower than the
-    diameter.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014)
+    rewire each component into a star around its smallest node while
+    keeping it connected; the rounds needed grow with the logarithm of the
+    component size, not with its diameter.  Once a round changes no edge,
+    each node's component is the least of itself and its neighbours.  Every
+    step is a min-aggregate and an equi-join on a node, so a hub's edges are
+    reduced inside each task and its join partition can be split.
     """
-    edges = _checkpoint(spark, edges.select(src, dst))
-    adj = _checkpoint(spark, undirected(edges, src, dst))
-    labels = _checkpoint(spark, nodes_of(edges, src, dst).select("node", F.col("node").alias("label")))
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    nodes = _checkpoint(spark, nodes_of(pairs, "a", "b"))
+    e = _checkpoint(spark, _both_ways(pairs))
     for _ in range(max_rounds):
-        offered = (
-            adj.join(labels.withColumnRenamed("node", "a"), "a")
-            .groupBy("b")
-            .agg(F.min("label").alias("offer"))
-            .withColumnRenamed("b", "node")
-        )
-        stepped = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        # Pointer jumping: a node also takes its label's own label, which
-        # halves the distance labels still have to travel.
-        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        new = stepped.join(parents, "label", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-            (F.col("changed") | (F.col("grand") < F.col("label"))).alias("changed"),
-        )
-        new = _checkpoint(spark, new)
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("node", "label")
+        new = _checkpoint(spark, _small_star(_large_star(e)))
+        changed = new.join(e, ["a", "b"], "left_anti").limit(1).count() + e.join(
+            new, ["a", "b"], "left_anti"
+        ).limit(1).count()
+        e = new
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    least = e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+    return nodes.join(least, "node", "left").select(
+        "node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("component")
+    )
 
 
 def label_propagation(
