@@ -15,6 +15,7 @@ from pyspark.ml.feature import (
     HashingTF,
     IndexToString,
     NGram,
+    SQLTransformer,
     StopWordsRemover,
     StringIndexer,
     VectorAssembler,
@@ -55,20 +56,21 @@ def language_training_rows(tweets: DataFrame) -> DataFrame:
 
 
 def language_pipeline(num_features: int = 1 << 16) -> Pipeline:
-    """Character 1- to 3-grams, hashed, into a multinomial naive Bayes model."""
-    stages = [StringIndexer(inputCol="language", outputCol="label", handleInvalid="keep")]
-    grams = []
-    for n in (1, 2, 3):
-        if n == 1:
-            grams.append("chars")
-            continue
-        stages.append(NGram(n=n, inputCol="chars", outputCol=f"g{n}"))
-        grams.append(f"g{n}")
-    for g in grams:
-        stages.append(HashingTF(inputCol=g, outputCol=f"h_{g}", numFeatures=num_features))
-    stages.append(VectorAssembler(inputCols=[f"h_{g}" for g in grams], outputCol="features"))
-    stages.append(NaiveBayes(modelType="multinomial", smoothing=0.1))
-    return Pipeline(stages=stages)
+    """Character 1- to 3-grams, hashed together, into a multinomial naive Bayes model.
+
+    All n-grams share one hashed space of `num_features` slots, so the model
+    (one weight per slot and language) stays a few megabytes.
+    """
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="language", outputCol="label", handleInvalid="keep"),
+            NGram(n=2, inputCol="chars", outputCol="g2"),
+            NGram(n=3, inputCol="chars", outputCol="g3"),
+            SQLTransformer(statement="SELECT *, concat(chars, g2, g3) AS grams FROM __THIS__"),
+            HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features),
+            NaiveBayes(modelType="multinomial", smoothing=0.1),
+        ]
+    )
 
 
 def with_characters(tweets: DataFrame) -> DataFrame:
