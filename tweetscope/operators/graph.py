@@ -173,22 +173,32 @@ def connected_components(
     reduced inside each task and its join partition can be split.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    nodes = _checkpoint(spark, nodes_of(pairs, "a", "b"))
-    e = _checkpoint(spark, _both_ways(pairs))
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = _checkpoint(spark, pairs.select(F.explode(ends).alias("e")).select("e.*").distinct())
+    e = both.where("a != b")
+    state = _edge_state(e)
     for _ in range(max_rounds):
-        new = _checkpoint(spark, _small_star(_large_star(e)))
-        changed = new.join(e, ["a", "b"], "left_anti").limit(1).count() + e.join(
-            new, ["a", "b"], "left_anti"
-        ).limit(1).count()
-        e = new
-        if changed == 0:
+        e = _checkpoint(spark, _small_star(_large_star(e)))
+        before, state = state, _edge_state(e)
+        if state == before:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     least = e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-    return nodes.join(least, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("component")
+    return (
+        both.select(F.col("a").alias("node"))
+        .distinct()
+        .join(least, "node", "left")
+        .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("component"))
     )
 
 
+def _edge_state(e: DataFrame) -> tuple[int, int]:
+    """Count and combined hash of an edge set; equal for equal sets."""
+    count, combined = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+    return count, combined or 0
+
+
 def label_propagation(
     spark: SparkSession,
     edges: DataFrame,
