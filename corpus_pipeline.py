@@ -38,9 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
-    found = decontamination.find_contamination(keyed, read_table(spark, sf_dir, "benchmark"), id_column="__key")
-    return keyed.join(found.select("__key").distinct(), "__key", "left_anti").select(*docs.columns)
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,6 +90,46 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterato
         yield part.toArrow()
 
 
+def _index(block: pa.Table, threshold: float, size: int) -> tuple[ItemIndex, pa.Array, np.ndarray]:
+    """(index, ids, set sizes) of the items of a block."""
+    found = list(batch_sets(block.column("text").combine_chunks(), size))
+    ids = block.column("item").combine_chunks().take(pa.array([i for i, _ in found], pa.int64()))
+    return ItemIndex([s for _, s in found], threshold), ids, np.array([len(s) for _, s in found], np.int64)
+
+
+def _holds_none(index: ItemIndex, size: int):
+    """A column function: whether a text holds no item of the index."""
+
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        result = np.ones(len(texts), bool)
+        for at, hashes, owner in batch_shingles(texts, size):
+            result[[at + text for text, _, _ in index.matches(hashes, owner)]] = False
+        return pa.array(result)
+
+    return clean
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = CONTAINMENT,
+    text_column: str = "text",
+    item_column: str = "item_id",
+    item_text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """The documents that hold `threshold` or more of no benchmark item.
+
+    Matches as `find_contamination` does.  Rows stay whole and where they are;
+    null, empty and blank texts stay.
+    """
+    for block in _blocks(benchmark, item_column, item_text_column):
+        clean = _holds_none(_index(block, threshold, shingle_words)[0], shingle_words)
+        docs = docs.where(clean(F.col(text_column).cast("string")))
+    return docs
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -124,11 +164,7 @@ def find_contamination(
     )
 
     def search(block: pa.Table) -> DataFrame:
-        items = block.column("item").combine_chunks()
-        found = list(batch_sets(block.column("text").combine_chunks(), shingle_words))
-        ids = items.take(pa.array([i for i, _ in found], pa.int64()))
-        sizes = np.array([len(s) for _, s in found], np.int64)
-        index = ItemIndex([s for _, s in found], threshold)
+        index, ids, sizes = _index(block, threshold, shingle_words)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

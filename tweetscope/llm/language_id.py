@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,11 +167,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     stay; columns that have the names of the new ones are replaced.
     """
 
-    @F.pandas_udf("lang_pred string, score double, rejected boolean")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        which, cosine = model.nearest(pa.array(texts, pa.string(), from_pandas=True))
-        names = np.array(model.languages, dtype=object)[which]
-        return pd.DataFrame({"lang_pred": names, "score": cosine, "rejected": 1 - cosine > REJECT_BEYOND * model.reach[which]})
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def identify(texts: pa.Array) -> pa.Array:
+        which, cosine = model.nearest(texts)
+        names = pa.array(model.languages, pa.string()).take(pa.array(which))
+        far = 1 - cosine > REJECT_BEYOND * model.reach[which]
+        return pa.StructArray.from_arrays([names, pa.array(cosine), pa.array(far)], ["lang_pred", "score", "rejected"])
 
     text = F.col(text_column).cast("string")
     readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))

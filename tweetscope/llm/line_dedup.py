@@ -72,7 +72,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
         .agg(F.collect_set("place.at").alias(covered))
     )
     joined = _once(
-        keyed.join(later, key, "left"),
+        keyed.join(later.hint("merge"), key, "left"),
         **{lines: F.when(F.col(covered).isNotNull(), text_lines)},
     )
     joined = _once(joined, __inked=_inked(F.col(lines)))

@@ -41,7 +41,9 @@ _LONG_LIST = 32
 _TIED = 1 << 30
 
 # Shingles compared in one task; larger groups are split.
-GROUP_SHINGLES = 1 << 18
+GROUP_SHINGLES = 1 << 20
+# Bits of the table that tells which texts can be in a group.
+_WANTED_BITS = 24
 # Sets that all blocks of a split group have in common, about.
 _SHARED_SETS = 16
 
@@ -88,7 +90,12 @@ def _fingerprints_and_counts(texts: DataFrame, id_type: str, size: int) -> DataF
 
 
 def _count_levels(counts: DataFrame) -> np.ndarray:
-    """log2 of each slot's shingle count over all texts: 2**_COUNT_BITS bytes."""
+    """Each slot's shingle count over all texts as a level from 0 to 63: 2**_COUNT_BITS bytes.
+
+    A level is a quarter of a doubling, and the mean count has level 16.  Slots
+    hold many rare shingles together, so a frequent one shows as a slot that
+    stands out from the mean.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -96,12 +103,16 @@ def _count_levels(counts: DataFrame) -> np.ndarray:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 values = np.frombuffer(counts.as_buffer(), np.uint32)
                 total[part] = total.get(part, 0) + values.astype(np.uint64)
-        levels = [np.log2(np.maximum(v, 1)).astype(np.uint8).tobytes() for v in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
+        values = [v.tobytes() for v in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(values, pa.binary())], ["part", "counts"])
 
-    summed = counts.repartition(_PARTS, "part").mapInArrow(add, "part int, levels binary")
+    summed = counts.repartition(_PARTS, "part").mapInArrow(add, "part int, counts binary")
     rows = sorted(summed.collect(), key=lambda r: r["part"])
-    return np.frombuffer(b"".join(r["levels"] for r in rows), np.uint8)
+    total = np.frombuffer(b"".join(r["counts"] for r in rows), np.uint64)
+    if not len(total):
+        return np.zeros(0, np.uint8)
+    relative = np.maximum(total, 0.1) / max(total.mean(), 1)
+    return np.clip(16 + 4 * np.log2(relative), 0, 63).astype(np.uint8)
 
 
 def _thin(token: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -241,6 +252,22 @@ def _possible(meetings: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _wanted(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of `ids` and a few others, found without a shuffle by a table of fixed size."""
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << _WANTED_BITS))
+    bits = ids.select(slot("id").alias("slot")).groupBy(F.shiftright("slot", 5).alias("word"))
+    words = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (_WANTED_BITS - 5), np.uint32)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+
+    @F.arrow_udf("boolean")
+    def known(slots: pa.Array) -> pa.Array:
+        values = slots.to_numpy()
+        return pa.array(table[values >> 5] >> (values & 31).astype(np.uint32) & 1 == 1)
+
+    return texts.where(known(slot("id")))
+
+
 def _linked(texts: DataFrame, placed: DataFrame, percent: int, size: int) -> DataFrame:
     """(src, dst): edges that connect the linked nodes of every group.
 
@@ -301,19 +328,17 @@ def link_similar_texts(
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.max("n").alias("n"), F.count(F.lit(1)).alias("copies")
     )
-    if len(levels):
-        near = _stored(_possible(_meetings(_postings(texts, levels, percent, shingle_words)), percent))
-        groups = _stored(connected_components(spark, near).join(nodes, "node").where("id is not null"))
-        links = _links_of_groups(texts, groups, percent, shingle_words, group_shingles)
-        components = connected_components(spark, links)
-    else:
-        components = spark.createDataFrame([], "node bigint, component bigint")
-
-    copied = nodes.where("copies > 1").select("node", "id", F.col("node").alias("component"))
-    members = components.join(nodes, "node").select("node", "id", "component")
-    members = members.unionByName(copied.join(members.select("node"), "node", "left_anti"))
-    least = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = members.join(least, "component").select("node", "component_id")
+    if not len(levels):
+        return signed.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.col("id").alias("component_id"), "row_key")
+    near = _stored(_possible(_meetings(_postings(texts, levels, percent, shingle_words)), percent))
+    groups = _stored(connected_components(spark, near).join(nodes, "node").where("id is not null"))
+    texts = _wanted(texts, groups)
+    parts = _parts_of_groups(texts, groups, percent, shingle_words, group_shingles)
+
+    members = groups.select("node", "id").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    least = members.groupBy("part").agg(F.min("id").alias("component_id"))
+    named = nodes.join(members.join(least, "part").select("node", "component_id"), "node", "left")
+    named = named.select("node", F.coalesce("component_id", "id").alias("component_id"))
     return signed.join(named, "node", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), "row_key"
     )
@@ -330,11 +355,11 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     kept = linked.where(F.col("component_id").eqNullSafe(F.col(id_column))).select(F.col("row_key").alias("__key")).distinct()
     keyed = docs.withColumn("__key", F.xxhash64(F.col(id_column), F.col(text_column).cast("string")))
     repeat = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
-    return keyed.join(kept, "__key", "left_semi").withColumn("__repeat", repeat).where("__repeat = 1").drop("__key", "__repeat")
+    return keyed.join(kept.hint("merge"), "__key", "left_semi").withColumn("__repeat", repeat).where("__repeat = 1").drop("__key", "__repeat")
 
 
-def _links_of_groups(texts: DataFrame, groups: DataFrame, percent: int, size: int, most: int) -> DataFrame:
-    """Edges that connect all linked nodes, comparing at most about `most` shingles at once."""
+def _parts_of_groups(texts: DataFrame, groups: DataFrame, percent: int, size: int, most: int) -> DataFrame:
+    """(node, part): nodes that links connect have equal parts.  Compares about `most` shingles at once."""
     spark = texts.sparkSession
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"), F.ceil(F.sum("n") / most).cast("int").alias("blocks"))
     sized = groups.join(sizes.where("nodes > 1"), "component")
@@ -346,7 +371,8 @@ def _links_of_groups(texts: DataFrame, groups: DataFrame, percent: int, size: in
 
     split = sized.where("blocks > 1")
     if split.isEmpty():
-        return links
+        # Each group was compared as a whole, so its edges lead straight to one node of each part.
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("part"))
     # Sets of a split group that don't yet belong to its largest part meet every block.
     parts = connected_components(spark, links).select("node", F.col("component").alias("part"))
     split = _stored(split.join(parts, "node", "left").withColumn("label", F.coalesce("part", "node")).drop("part"))
@@ -362,4 +388,4 @@ def _links_of_groups(texts: DataFrame, groups: DataFrame, percent: int, size: in
     )
     placed = asked.unionByName(answering).distinct()
     more = _linked(texts, placed.withColumn("group", F.struct("component", "block", "query_block")), percent, size)
-    return _stored(links.unionByName(more))
+    return connected_components(spark, links.unionByName(more)).withColumnRenamed("component", "part")

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,8 +155,8 @@ def score_quality(docs: DataFrame, model: QualityModel | float, text_column: str
     if isinstance(model, float):
         return docs.withColumn(score_column, F.lit(model))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.probabilities(pa.array(texts, pa.string(), from_pandas=True)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(texts))
 
     return docs.withColumn(score_column, score(F.col(text_column).cast("string")))

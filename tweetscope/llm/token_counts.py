@@ -13,7 +13,6 @@ import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,10 +122,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text_column: str = "text"
     the names of the new ones are replaced.
     """
 
-    @F.pandas_udf("n_words bigint, n_tokens bigint")
-    def count(texts: pd.Series) -> pd.DataFrame:
-        words, tokens = _counter(tokenizer_json).count(pa.array(texts, pa.string(), from_pandas=True))
-        return pd.DataFrame({"n_words": words, "n_tokens": tokens})
+    @F.arrow_udf("n_words bigint, n_tokens bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        words, tokens = _counter(tokenizer_json).count(texts)
+        return pa.StructArray.from_arrays([pa.array(words), pa.array(tokens)], ["n_words", "n_tokens"])
 
     counted = docs.withColumn("__counts", count(F.col(text_column).cast("string")))
     return counted.withColumns({c: F.col("__counts")[c] for c in ("n_words", "n_tokens")}).drop("__counts")

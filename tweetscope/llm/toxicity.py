@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -197,8 +196,9 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
         return ToxicityModel(nothing.astype(np.uint32), nothing, 60 * prior - 30)
     lists = rows.column("features").combine_chunks()
     row = np.repeat(np.arange(len(label), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
-    distinct, column = np.unique(lists.flatten().to_numpy().view(np.uint32), return_inverse=True)
-    column = column.astype(np.int32)
+    column = lists.flatten().to_numpy().view(np.uint32)
+    distinct = np.unique(column)
+    column = np.concatenate([np.searchsorted(distinct, c).astype(np.int32) for c in np.array_split(column, 64)])
 
     in_toxic = np.bincount(column, label[row], minlength=len(distinct))
     in_all = np.bincount(column, minlength=len(distinct))
@@ -233,10 +233,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     text without features.  All rows and columns stay; a column that has the
     name of the score is replaced.
     """
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         found = TextFeatures(model.features)
         for texts in batches:
-            yield pd.Series(model.scores(pa.array(texts, pa.string(), from_pandas=True), found))
+            yield pa.array(model.scores(texts, found))
 
     return docs.withColumn(score_column, score(F.col(text_column).cast("string")))
