@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer as JSON writes it, or as a string holding one.
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Characters JSON treats as white space around a value.
 JSON_WHITESPACE = " \t\n\r"

@@ -25,7 +25,7 @@ PAGERANK_TOLERANCE = 1e-6
 PAGERANK_MAX_ROUNDS = 300
 PAGERANK_ROUNDS_PER_CHECKPOINT = 10
 COMPONENT_MAX_ROUNDS = 200
-COMMUNITY_ROUNDS = 10
+COMMUNITY_MAX_ROUNDS = 200
 
 
 def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -99,8 +99,10 @@ def pagerank(
             done += 1
         x = _checkpoint(spark, x)
         delta = x.agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")).alias("d")).first()["d"]
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
     total = x.agg(F.sum("x").alias("t")).first()["t"]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -205,15 +207,17 @@ def label_propagation(
     src: str = "src",
     dst: str = "dst",
     weight: str = "weight",
-    rounds: int = COMMUNITY_ROUNDS,
+    max_rounds: int = COMMUNITY_MAX_ROUNDS,
 ) -> DataFrame:
-    """(node, community): communities by synchronous label propagation.
+    """(node, community): communities by label propagation.
 
     Every node starts in its own community; each round it joins the label
     with the greatest total edge weight among its neighbours (direction
     ignored), ties to the smaller label, keeping its own label if that is
-    among the best.  Stops when no label changes or after `rounds` rounds,
-    as synchronous propagation may oscillate.
+    among the best.  Only half of the nodes, another half by hash each round,
+    may change at once, as neighbours that swap labels would never settle.
+    Stops when no node would change; raises an error if `max_rounds` don't
+    get there.
     """
     edges = _checkpoint(spark, edges.select(src, dst, weight))
     e = edges.where(F.col(src) != F.col(dst)).select(
@@ -226,7 +230,8 @@ def label_propagation(
         .agg(F.sum("w").alias("w")),
     )
     labels = _checkpoint(spark, nodes_of(edges, src, dst).select("node", F.col("node").alias("label")))
-    for _ in range(rounds):
+    for turn in range(max_rounds):
+        moves = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
         votes = (
             adj.join(labels.withColumnRenamed("node", "a"), "a")
             .groupBy("b", "label")
@@ -245,7 +250,7 @@ def label_propagation(
         new = current.join(best.withColumnRenamed("b", "node"), "node", "left").select(
             "node",
             F.when(F.col("best").isNull(), F.col("label"))
-            .when(F.col("own_votes") == F.col("top"), F.col("label"))
+            .when((F.col("own_votes") == F.col("top")) | ~moves, F.col("label"))
             .otherwise(F.col("best"))
             .alias("label"),
             (
@@ -258,4 +263,6 @@ def label_propagation(
         labels = new.select("node", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"communities did not settle within {max_rounds} rounds")
     return labels.withColumnRenamed("label", "community")

@@ -74,16 +74,18 @@ def _malformed(value: Column, j: Column) -> Column:
     value of the wrong kind.  Only for flagged lines is the line parsed again
     with a schema that cannot mismatch (one string field that no tweet has),
     so a flag there means broken syntax or a value that is not an object.
-    Spark's reader also stops after the first value, so text after the
-    closing brace is caught by the last test.
+    Spark's reader also stops after the first value, so the line must also be
+    the only element of an array put around it: that rules out a second object
+    and stray text or braces after the first.
     """
     syntax_probe = F.from_json(value, _SYNTAX_PROBE_SCHEMA, RAW_JSON_OPTIONS)
     broken = F.when(
         j["_corrupt"].isNotNull(),
         syntax_probe.isNull() | syntax_probe["_corrupt"].isNotNull(),
     ).otherwise(F.lit(False))
+    elements = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
     trailing_text = ~F.rtrim(value, F.lit(JSON_WHITESPACE)).endswith("}")
-    return j.isNull() | broken | trailing_text
+    return j.isNull() | broken | trailing_text | F.coalesce(elements != 1, F.lit(True))
 
 
 def cast_json_fields(j: Column) -> dict[str, Column]:

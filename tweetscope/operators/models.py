@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer,
+    CountVectorizerModel,
     HashingTF,
     IndexToString,
     NGram,
@@ -19,7 +19,6 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     StringIndexer,
     VectorAssembler,
-    Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -198,26 +197,33 @@ def topic_words(tweets: DataFrame) -> DataFrame:
 
 
 def topic_clusters(
-    tweets: DataFrame, k: int = 8, vocab_size: int = 5000, min_df: int = 5, top_terms: int = 10, seed: int = 7
+    tweets: DataFrame, k: int = 8, slots: int = 1 << 14, top_terms: int = 10, seed: int = 7
 ) -> DataFrame:
     """(topic, tweets, terms): LDA topics, their size and leading words.
 
-    A tweet belongs to its most probable topic.  The vocabulary is capped at
-    the `vocab_size` most frequent words, which bounds what the driver holds.
+    A tweet belongs to its most probable topic.  Every word of every tweet
+    counts: words are hashed into `slots`, which bounds the model's size, and
+    a leading slot is named by its most frequent word.  Tweets without words
+    belong to no topic.
     """
-    words = topic_words(tweets)
-    cv = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=min_df)
-    cv_model = cv.fit(words)
-    tf = cv_model.transform(words).where(F.size("words") > 0)
-    lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="tf", optimizer="online")
+    words = topic_words(tweets).where(F.size("words") > 0)
+    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
+    hashed = words.withColumn("slots", F.transform("words", lambda w: slot(w).cast("string")))
+    counter = CountVectorizerModel.from_vocabulary(
+        [str(i) for i in range(slots)], inputCol="slots", outputCol="tf"
+    )
+    tf = counter.transform(hashed)
+    lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="tf", optimizer="online", subsamplingRate=1.0)
     model = lda.fit(tf)
-    spark = tweets.sparkSession
-    vocab = spark.createDataFrame(list(enumerate(cv_model.vocabulary)), "term int, word string")
+    counts = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    vocab = counts.groupBy(slot("word").alias("term")).agg(
+        F.max_by("word", F.struct("n", "word")).alias("word")
+    )
     described = model.describeTopics(top_terms).select(
         "topic", F.posexplode("termIndices").alias("rank", "term")
     )
     topics = (
-        described.join(F.broadcast(vocab), "term")
+        F.broadcast(described).join(vocab, "term")
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("_t"))
         .select("topic", F.transform("_t", lambda t: t["word"]).alias("terms"))
@@ -236,21 +242,43 @@ def topic_clusters(
 
 
 def word_embeddings(
-    tweets: DataFrame, size: int = 50, min_count: int = 5, window: int = 5, seed: int = 7
+    tweets: DataFrame, size: int = 50, min_count: int = 5, window: int = 5
 ) -> DataFrame:
     """(word, vector): a vector per word used at least `min_count` times.
 
-    Word2Vec (skip-gram) over each tweet's non-empty tokens; words that
-    appear in similar contexts get nearby vectors.
+    A word's neighbours are the tokens up to `window` places away in the same
+    tweet.  Each neighbour's positive pointwise mutual information with the
+    word is added, with a sign of its own, to one of `size` dimensions, both
+    picked by its hash; vectors have length 1.  Words that appear in similar
+    contexts get nearby vectors.  All of it is grouped counts.
     """
-    sentences = tweets.select(tx.nonempty_tokens(F.col("text")).alias("words")).where(
-        F.size("words") > 1
+    sentences = tweets.select(tx.nonempty_tokens(F.col("text")).alias("words"))
+    placed = sentences.select("words", F.posexplode("words").alias("at", "word"))
+    before = F.slice("words", F.greatest(F.col("at") + 1 - window, F.lit(1)), F.least("at", F.lit(window)))
+    after = F.slice("words", F.col("at") + 2, F.lit(window))
+    pairs = placed.select("word", F.explode(F.concat(before, after)).alias("near"))
+    pairs = pairs.groupBy("word", "near").agg(F.count(F.lit(1)).alias("n"))
+    # Pairs are symmetric, so one table of totals serves words and neighbours.
+    totals = pairs.groupBy("word").agg(F.sum("n").alias("total"))
+    used = placed.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") >= min_count)
+    everything = F.broadcast(totals.agg(F.sum("total").alias("all")))
+    information = F.log(F.col("n") * F.col("all") / (F.col("total") * F.col("near_total")))
+    weighed = (
+        pairs.join(used.select("word"), "word")
+        .join(totals, "word")
+        .join(totals.select(F.col("word").alias("near"), F.col("total").alias("near_total")), "near")
+        .join(everything)
+        .select("word", F.xxhash64("near").alias("h"), F.greatest(information, F.lit(0.0)).alias("pmi"))
+    )
+    sign = F.when(F.shiftright("h", 40) % 2 == 0, 1).otherwise(-1)
+    dimensions = weighed.groupBy("word", F.pmod("h", F.lit(size)).cast("int").alias("d")).agg(
+        F.sum(F.col("pmi") * sign).alias("x")
     )
-    model = Word2Vec(
-        vectorSize=size, minCount=min_count, windowSize=window, seed=seed, inputCol="words",
-        outputCol="vec", maxIter=3,
-    ).fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    filled = dimensions.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("d", "x"))).alias("m"))
+    vector = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
+    vectors = filled.select("word", F.inline(F.array(F.struct(vector.alias("v")))))
+    vectors = vectors.select("word", "v", F.inline(F.array(F.struct(_norm(F.col("v")).alias("length")))))
+    return vectors.where("length > 0").select("word", F.transform("v", lambda x: x / F.col("length")).alias("vector"))
 
 
 def _norm(vector: Column) -> Column:

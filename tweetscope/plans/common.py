@@ -15,29 +15,19 @@ from tweetscope.operators.ingest import filter_retweets, ingest_tweets
 from tweetscope.sources.tables import capture_lines, read_table
 
 
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    A capture stored in a few large, unsplittable files (one parquet row
-    group each) is read by a few tasks, and the JSON parse after it would run
-    on those few cores only.  Such an input is small by nature, so shuffling
-    it round-robin costs little; a large capture has at least as many splits
-    as cores and is left as it is, with no shuffle.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) read the input as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+# Session setting: number of partitions that lines are dealt over before parsing.
+INPUT_PARTITIONS = "spark.tweetscope.inputPartitions"
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw capture lines, spread over the cores before parsing."""
-    return spread_small_input(spark, capture_lines(spark, tables_dir))
+    """The raw capture lines, as the scan splits them.
+
+    A capture in a few files that can't be split is parsed by as few tasks.
+    Set `INPUT_PARTITIONS` to deal its lines over more.
+    """
+    captured = capture_lines(spark, tables_dir)
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return captured.repartition(int(partitions)) if partitions else captured
 
 
 def tweets(
@@ -61,9 +51,3 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     so one row per snapshot_id is kept.
     """
     return read_table(spark, tables_dir, "account_snapshots").dropDuplicates(["snapshot_id"])
-
-
-def day_of(ms_column: str = "timestamp_ms"):
-    from tweetscope.functions.time import utc_day
-
-    return utc_day(F.col(ms_column))

@@ -19,9 +19,14 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.validate_records(lines(spark, tables_dir)).select("line_id", "status")
 
 
-def ingest_tweets(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
-    """The typed tweet table (line_id plus the twelve tweet columns)."""
-    return tweets(spark, tables_dir, on_error=on_error)
+def ingest_tweets(
+    spark: SparkSession, tables_dir: str, on_error: str = "drop", output_folder: str | None = None
+) -> DataFrame:
+    """Write the typed tweet table (line_id plus the twelve tweet columns) and return it.
+
+    It is written to `output_folder`, a new run folder by default.
+    """
+    return write_tweet_table(spark, tables_dir, output_folder or run_folder(spark, "tweets"), on_error)
 
 
 def write_tweet_table(
@@ -55,9 +60,10 @@ def quarantine_bad_lines(
         table, "line_id", "file_name", "line_no", "status",
         F.when(bad, F.col("value")).alias("value"), *TWEET_COLUMNS,
     ).write.mode("errorifexists").partitionBy("table").parquet(folder)
-    return spark.read.parquet(f"{folder}/table=quarantine").select(
-        "line_id", "file_name", "line_no", "status", "value"
-    )
+    # Read by the written schema: a clean capture leaves no quarantine folder.
+    written = "line_id bigint, file_name string, line_no bigint, status string, value string, table string"
+    stored = spark.read.schema(written).parquet(folder)
+    return stored.where("table = 'quarantine'").drop("table")
 
 
 def quarantined_tweets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Word jobs over the capture: word and bigram frequency, and their steps.
 
 `word_frequency_job` is the complete batch job: ingest (failing on bad lines
-by default), an optional side output of the normalised texts, and the ranked
+by default), a side output of the normalised texts, and the ranked
 `(n,word)` records in one text file.  The table-level functions return the
-same results as DataFrames for further use.
+same results as DataFrames after writing them into a run folder of their own.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def word_frequency_job(
     spark = tweet_lines.sparkSession
     tweets_df = filter_language(ingest_tweets(tweet_lines, on_error=on_error, keep=()), lang)
     if texts_folder is not None:
-        write_normalised_text(ops.normalise_text(tweets_df), texts_folder, single_file)
+        write_normalised_text(ops.normalise_text(tweets_df), texts_folder)
     ranked = ops.word_frequency(tweets_df)
     ranked.write.mode("errorifexists").parquet(f"{output_folder}/table")
     table = spark.read.parquet(f"{output_folder}/table")
@@ -47,43 +47,48 @@ def word_frequency_job(
     return table
 
 
-def word_frequency(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
+def word_frequency(
+    spark: SparkSession, tables_dir: str, output_folder: str | None = None, on_error: str = "drop"
+) -> DataFrame:
     """(n, word) over all tweets, most frequent first.
 
-    With `output_folder`, runs the whole job instead: the normalised texts,
-    the ranked table and its text records are written there.
+    The normalised texts, the ranked table and its text records are written
+    under `output_folder`, a new run folder by default.
     """
-    if output_folder is None:
-        return ops.word_frequency(tweets(spark, tables_dir, keep=()))
-    return word_frequency_job(
-        lines(spark, tables_dir), output_folder, texts_folder=f"{output_folder}/texts", on_error="drop"
-    )
+    folder = output_folder or run_folder(spark, "word-frequency")
+    return word_frequency_job(lines(spark, tables_dir), folder, texts_folder=f"{folder}/texts", on_error=on_error)
 
 
 def word_frequency_for_language(
-    spark: SparkSession, tables_dir: str, lang: str | None = "es", output_folder: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    lang: str | None = "es",
+    output_folder: str | None = None,
+    on_error: str = "drop",
 ) -> DataFrame:
     """(n, word) over tweets whose stored language equals `lang` exactly.
 
-    With `output_folder`, the ranked table and its records are written there.
+    The ranked table and its records are written under `output_folder`, a new
+    run folder by default.
     """
-    if output_folder is None:
-        return ops.word_frequency(tweets(spark, tables_dir, keep=()), lang)
-    return word_frequency_job(lines(spark, tables_dir), output_folder, lang=lang, on_error="drop")
+    folder = output_folder or run_folder(spark, "word-frequency-for-language")
+    return word_frequency_job(lines(spark, tables_dir), folder, lang=lang, on_error=on_error)
 
 
 def bigram_frequency(
-    spark: SparkSession, tables_dir: str, lang: str | None = None, output_folder: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    lang: str | None = None,
+    output_folder: str | None = None,
+    on_error: str = "drop",
 ) -> DataFrame:
     """(n, bigram): adjacent non-empty token pairs within each tweet.
 
-    With `output_folder`, the ranked table and its `(n,bigram)` records are
-    written there.
+    The ranked table and its `(n,bigram)` records are written under
+    `output_folder`, a new run folder by default.
     """
-    ranked = ops.bigram_frequency(tweets(spark, tables_dir, keep=()), lang)
-    if output_folder is None:
-        return ranked
-    folder = output_folder
+    ranked = ops.bigram_frequency(tweets(spark, tables_dir, keep=(), on_error=on_error), lang)
+    folder = output_folder or run_folder(spark, "bigram-frequency")
     ranked.write.mode("errorifexists").parquet(f"{folder}/table")
     table = spark.read.parquet(f"{folder}/table")
     write_word_counts(table, f"{folder}/records", column="bigram")
@@ -116,7 +121,7 @@ def rank_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_normalised_text(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
-    """Write the normalised texts as one text file; returns its lines."""
+    """Write the normalised texts as text files; returns their lines."""
     folder = output_folder or run_folder(spark, "normalised-text")
     texts = ops.normalise_text(tweets(spark, tables_dir, keep=()))
     write_normalised_text(texts, folder)

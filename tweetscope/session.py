@@ -2,9 +2,9 @@
 
 Jobs that write files or cut lineage need a folder every executor can reach.
 That is the cluster's checkpoint folder (`spark.checkpoint.dir`), read from the
-session.  Only when none is set (a local session, a test) does a job fall back
-to a folder beside the session's warehouse and register it as the checkpoint
-folder.
+session.  Only a local session without one falls back to a folder beside its
+warehouse; on a cluster that would be each executor's own disk, so a job raises
+an error there.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ _FALLBACK_FOLDER = "tweetscope-work"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared working folder, set up if the session has none."""
+    """The session's shared working folder; a local session gets one if it has none."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/{_FALLBACK_FOLDER}"
         spark.sparkContext.setCheckpointDir(folder)

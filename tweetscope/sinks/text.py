@@ -19,12 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sink_normalised_text(texts: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write every normalised text, unordered, one record per tweet."""
-    out = texts.select(F.col("text").alias("value"))
-    if single_file:
-        out = out.repartition(1)
-    out.write.mode("errorifexists").text(folder)
+def sink_normalised_text(texts: DataFrame, folder: str) -> None:
+    """Write every normalised text, unordered, one record per tweet, in parallel part files."""
+    texts.select(F.col("text").alias("value")).write.mode("errorifexists").text(folder)
 
 
 def _write_ranked(
