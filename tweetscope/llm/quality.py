@@ -101,7 +101,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> QualityModel:
     values = [model.bytes_, model.filters, model.floor, model.top, model.bias]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     raw, ends = text_bytes(texts)
-    pieces, owner = chunks(raw, ends)
+    parts = [(at, *chunks(raw[ends[at] : ends[to]], ends[at : to + 1] - ends[at])) for at, to in slices(ends)]
+    pieces, owner = np.concatenate([p for _, p, _ in parts]), np.concatenate([o + at for at, _, o in parts])
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
     steps, last = 0, EPOCHS * -(-len(texts) // BATCH)
     for _ in range(EPOCHS):

@@ -194,13 +194,16 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     prior = float(label.mean())
     if prior in (0.0, 1.0):
         return ToxicityModel(nothing.astype(np.uint32), nothing, 60 * prior - 30)
-    lists = rows.column("features").combine_chunks()
-    row = np.repeat(np.arange(len(label), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
-    column = lists.flatten().to_numpy().view(np.uint32)
+    patterns = np.array(rows.column("patterns").to_pylist(), bool)
+    rows_features = rows.column("features").combine_chunks()
+    del rows  # the driver holds one copy of the sample at a time
+    row = np.repeat(np.arange(len(label), dtype=np.int32), np.diff(rows_features.offsets.to_numpy()))
+    column = rows_features.flatten().to_numpy().view(np.uint32)
     distinct = np.unique(column)
     column = np.concatenate([np.searchsorted(distinct, c).astype(np.int32) for c in np.array_split(column, 64)])
 
-    in_toxic = np.bincount(column, label[row], minlength=len(distinct))
+    del rows_features
+    in_toxic = np.bincount(column[(label > 0)[row]], minlength=len(distinct))
     in_all = np.bincount(column, minlength=len(distinct))
     # Voters: mined lexicons take the features that speak most clearly for the label, in turn.
     rate = (in_toxic + prior) / (in_all + 1)
@@ -209,13 +212,18 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     lexicons = [clear[k::_MINED_LEXICONS] for k in range(_MINED_LEXICONS)]
     for words in INSULTS.values():
         lexicons.append(np.flatnonzero(np.isin(distinct, np.array([_feature(w) for w in words.split()], np.uint32))))
-    votes = [np.bincount(row, np.isin(column, lexicon), minlength=len(label)) > 0 for lexicon in lexicons]
-    patterns = np.array(rows.column("patterns").to_pylist(), bool)
+    votes = []
+    for lexicon in lexicons:
+        listed = np.zeros(len(distinct), bool)
+        listed[lexicon] = True
+        votes.append(np.bincount(row[listed[column]], minlength=len(label)) > 0)
     posterior = label_posteriors(np.column_stack([*votes, patterns]).astype(float), prior)
 
     # Classifier features: those in enough texts whose posteriors stray from the mean
     # by more than twice what chance explains, the furthest first.
-    lift = np.bincount(column, posterior[row] - posterior.mean(), minlength=len(distinct)) / np.sqrt(in_all + 5)
+    above = posterior - posterior.mean()
+    parts = zip(np.array_split(column, 64), np.array_split(row, 64))
+    lift = sum(np.bincount(c, above[r], minlength=len(distinct)) for c, r in parts) / np.sqrt(in_all + 5)
     chance = np.sqrt(posterior.var())
     chosen = np.flatnonzero((in_all >= 3) & (np.abs(lift) > 2 * chance))
     chosen = np.sort(chosen[np.argsort(-np.abs(lift[chosen]), kind="stable")][:4096])
