@@ -26,6 +26,10 @@ def prefix_length(n, percent: int):
     return n - -(-percent * n // 100) + 1
 
 
+# Sets compared one by one, best first, before the index answers for all that are left.
+_ONE_BY_ONE = 6
+
+
 def _common(a: np.ndarray, b: np.ndarray) -> int:
     if len(a) > len(b):
         a, b = b, a
@@ -33,6 +37,13 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[place] == a).sum())
 
 
+def _listed(members: np.ndarray, first: np.ndarray, elements: np.ndarray) -> np.ndarray:
+    """The sets in the index lists of some elements, one list after another."""
+    length = first[elements + 1] - first[elements]
+    steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return members[np.repeat(first[elements], length) + steps]
+
+
 def link_sets(sets: list[np.ndarray], percent: int, labels: np.ndarray | None = None) -> np.ndarray:
     """A label per set, equal for all sets that links connect.
 
@@ -56,18 +67,20 @@ def link_sets(sets: list[np.ndarray], percent: int, labels: np.ndarray | None =
     members = owner[listed][index]
     first = np.searchsorted(prefix[index], np.arange(len(distinct) + 1))
 
+    everywhere = owner[np.argsort(element, kind="stable")]
+    whole = np.searchsorted(np.sort(element), np.arange(len(distinct) + 1))
+    ends = np.cumsum(sizes)
+
     smallest = np.searchsorted(sizes * 100, sizes * percent)
     known: list[dict[int, int]] = [{} for _ in sets]
     for x in range(1, len(sets)):
-        lists = prefix[bounds[x] : bounds[x + 1]]
-        lists = lists[first[lists + 1] - first[lists] > 1]
-        length = first[lists + 1] - first[lists]
-        steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        near = members[np.repeat(first[lists], length) + steps]
+        near = _listed(members, first, prefix[bounds[x] : bounds[x + 1]])
         near = near[(near < x) & (near >= smallest[x]) & (label[near] != label[x])]
         near, shared = np.unique(near, return_counts=True)
         near = near[np.argsort(-shared, kind="stable")]
-        while len(near):
+        for _ in range(_ONE_BY_ONE):
+            if not len(near):
+                break
             y, near = int(near[0]), near[1:]
             common = _common(sets[x], sets[y])
             known[x][y] = known[y][x] = common
@@ -79,6 +92,11 @@ def link_sets(sets: list[np.ndarray], percent: int, labels: np.ndarray | None =
             if len(near) and len(reach) > 1:
                 most = np.array([reach.get(z, sizes[x]) for z in near.tolist()]) + sizes[x] - common
                 near = near[most >= needed(sizes[x], sizes[near], percent)]
+        if len(near):
+            # Counting x's elements over all of their lists gives every overlap at once.
+            common = np.bincount(_listed(everywhere, whole, element[ends[x] - sizes[x] : ends[x]]), minlength=len(sets))
+            linked = near[common[near] >= needed(sizes[x], sizes[near], percent)]
+            label[np.isin(label, label[linked])] = label[x]
     result = np.empty(len(sets), np.int64)
     result[order] = label
     return result
