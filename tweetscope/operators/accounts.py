@@ -18,11 +18,10 @@ NAME = "retweeted_user_name"
 
 def name_sightings(tweets: DataFrame) -> DataFrame:
     """(user_id, name): each tweet's author, and its retweeted author if named."""
-    authors = tweets.select("user_id", F.col("user_name").alias("name"))
-    retweeted = tweets.where(
-        F.col("retweeted_user_id").isNotNull() & F.col(NAME).isNotNull()
-    ).select(F.col("retweeted_user_id").alias("user_id"), F.col(NAME).alias("name"))
-    return authors.unionByName(retweeted)
+    author = F.struct("user_id", F.col("user_name").alias("name"))
+    retweeted = F.struct(F.col("retweeted_user_id").alias("user_id"), F.col(NAME).alias("name"))
+    named = F.col("retweeted_user_id").isNotNull() & F.col(NAME).isNotNull()
+    return tweets.select(F.inline(F.when(named, F.array(author, retweeted)).otherwise(F.array(author))))
 
 
 def renamed_accounts(tweets: DataFrame) -> DataFrame:
@@ -45,11 +44,6 @@ def shared_display_names(tweets: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id (a retried batch wrote identical copies)."""
-    return snapshots.dropDuplicates(["snapshot_id"])
-
-
 def latest_profiles(snapshots: DataFrame) -> DataFrame:
     """Per account, the lookup with the greatest taken_at, ties by snapshot_id."""
     cols = ["snapshot_id", "screen_name", "display_name", "followers_count", "taken_at"]
@@ -107,9 +101,9 @@ def profile_asof(tweets: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     (line_id, user_id, snapshot_id, snapshot_followers, tweet_followers).
     Rows are ordered within (account, hour of tweet time).  The lookup in
-    force when each such hour starts is found from the hour keys and the
-    lookups alone, and enters the hour's ordering as its first row, so no
-    window ever holds more than one account's hour.
+    force when an hour starts is the last one of the account's earlier hours,
+    carried forward over one row per hour.  It enters the hour's ordering as
+    its first row, so no window ever holds more than one account's hour.
     """
     hour_us = HOUR_MS * 1000
     t = tweets.select(
@@ -125,17 +119,22 @@ def profile_asof(tweets: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.unix_micros("taken_at").alias("t_us"),
     ).withColumn("bucket", F.floor(F.col("t_us") / F.lit(hour_us)))
     keys = t.select("user_id", "bucket").distinct()
-    snap_struct = F.struct("t_us", "snapshot_id", "snapshot_followers")
+    last_in_hour = s.groupBy("user_id", "bucket").agg(
+        F.max_by(F.struct("snapshot_id", "snapshot_followers"), F.struct("t_us", "snapshot_id")).alias("s")
+    )
+    earlier_hours = (
+        Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
-        keys.join(s.withColumnRenamed("bucket", "_sb"), "user_id")
-        .where(F.col("_sb") < F.col("bucket"))
-        .groupBy("user_id", "bucket")
-        .agg(F.max_by(snap_struct, F.struct("t_us", "snapshot_id")).alias("s"))
+        keys.withColumn("tweeted", F.lit(True))
+        .join(last_in_hour, ["user_id", "bucket"], "full_outer")
+        .withColumn("s", F.last("s", ignorenulls=True).over(earlier_hours))
+        .where(F.col("tweeted") & F.col("s").isNotNull())
         .select(
             "user_id",
             "bucket",
             F.lit(None).cast("long").alias("line_id"),
-            F.lit(-1).cast("long").alias("t_us"),
+            (F.col("bucket") * hour_us - 1).alias("t_us"),
             F.lit(0).alias("kind"),
             F.col("s.snapshot_id").alias("snapshot_id"),
             F.col("s.snapshot_followers").alias("snapshot_followers"),

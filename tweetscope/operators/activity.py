@@ -1,10 +1,10 @@
 """Activity over time and per account: counts per hour and day, sessions,
 late and repeated captures, collector gaps and per-file ingest reports.
 
-Ordered work per key (an account's sessions, a collector's gaps) is split by
-time bucket first: rows are ordered inside each (key, hour) and only small
-per-bucket summaries are ordered per key.  An account or collector holding a
-large share of all rows is therefore spread over many tasks.
+Ordered work per key (an account's sessions, a collector's gaps) aggregates
+time buckets first and orders only the buckets of each key.  An account or
+collector holding a large share of all rows is therefore combined inside each
+task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetscope.functions import text as tx
-from tweetscope.functions.time import HOUR_MS, timestamp_to_ms, utc_day, utc_hour
+from tweetscope.functions.time import timestamp_to_ms, utc_day, utc_hour
 from tweetscope.schema import STATUSES
 
 SESSION_GAP_MS = 1_800_000
@@ -82,26 +82,20 @@ def user_activity_summary(tweets: DataFrame) -> DataFrame:
 def user_sessions(tweets: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """(user_id, start_ms, end_ms, tweets): runs of tweets with gaps <= gap_ms.
 
-    Sessions are first found inside each (account, hour); the per-hour pieces
-    are then merged per account wherever the gap between them is small
-    enough.  Both windows stay small even for the busiest account.
+    Two tweets in one bucket of `gap_ms` are never further apart than that, so
+    each (account, bucket) belongs to one session whole.  Only the buckets'
+    first and last times are ordered, never the tweets.
     """
-    t = tweets.select("user_id", F.col("timestamp_ms").alias("ts")).withColumn(
-        "bucket", F.floor(F.col("ts") / F.lit(HOUR_MS))
-    )
-    w = Window.partitionBy("user_id", "bucket").orderBy("ts")
-    gap = F.col("ts") - F.lag("ts").over(w)
-    local = t.withColumn("_new", F.when(gap.isNull() | (gap > gap_ms), 1).otherwise(0)).withColumn(
-        "_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    pieces = tweets.groupBy("user_id", F.floor(F.col("timestamp_ms") / F.lit(gap_ms)).alias("_bucket")).agg(
+        F.min("timestamp_ms").alias("start_ms"),
+        F.max("timestamp_ms").alias("end_ms"),
+        F.count(F.lit(1)).alias("tweets"),
     )
-    pieces = local.groupBy("user_id", "bucket", "_piece").agg(
-        F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms"), F.count(F.lit(1)).alias("tweets")
+    w = Window.partitionBy("user_id").orderBy("_bucket")
+    gap = F.col("start_ms") - F.lag("end_ms").over(w)
+    merged = pieces.withColumn("_new", F.when(gap > gap_ms, 1).otherwise(0)).withColumn(
+        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    wu = Window.partitionBy("user_id").orderBy("start_ms", "end_ms")
-    joined_gap = F.col("start_ms") - F.lag("end_ms").over(wu)
-    merged = pieces.withColumn(
-        "_new", F.when(joined_gap.isNull() | (joined_gap > gap_ms), 1).otherwise(0)
-    ).withColumn("_session", F.sum("_new").over(wu.rowsBetween(Window.unboundedPreceding, 0)))
     return merged.groupBy("user_id", "_session").agg(
         F.min("start_ms").alias("start_ms"),
         F.max("end_ms").alias("end_ms"),
@@ -136,41 +130,21 @@ def collector_of(file_name: Column) -> Column:
     return F.substring_index(file_name, "/", 1)
 
 
-def capture_gaps(lines: DataFrame, gap_seconds: float = CAPTURE_GAP_SECONDS) -> DataFrame:
+def capture_gaps(lines: DataFrame, gap_seconds: int = CAPTURE_GAP_SECONDS) -> DataFrame:
     """(collector, gap_start, gap_end, seconds) where a collector received nothing.
 
-    Gaps inside an hour come from ordering the lines of each (collector,
-    hour); gaps that cross hours from ordering the hours' first and last
-    arrivals per collector.
+    No gap fits inside a bucket of `gap_seconds`, so only the first and last
+    arrivals of each (collector, bucket) are ordered.
     """
-    t = lines.select(
+    arrived_us = F.unix_micros(F.col("arrived_at"))
+    buckets = lines.groupBy(
         collector_of(F.col("file_name")).alias("collector"),
-        F.col("arrived_at"),
-        F.unix_micros(F.col("arrived_at")).alias("_us"),
-    ).withColumn("bucket", F.floor(F.col("_us") / F.lit(HOUR_MS * 1000)))
-    w = Window.partitionBy("collector", "bucket").orderBy("_us")
-    inner = (
-        t.select(
-            "collector",
-            F.lag("arrived_at").over(w).alias("gap_start"),
-            F.col("arrived_at").alias("gap_end"),
-            ((F.col("_us") - F.lag("_us").over(w)) / F.lit(1e6)).alias("seconds"),
-        )
-    )
-    hours = t.groupBy("collector", "bucket").agg(
-        F.min_by("arrived_at", "_us").alias("first_at"),
-        F.min("_us").alias("first_us"),
-        F.max_by("arrived_at", "_us").alias("last_at"),
-        F.max("_us").alias("last_us"),
-    )
-    wc = Window.partitionBy("collector").orderBy("bucket")
-    across = hours.select(
-        "collector",
-        F.lag("last_at").over(wc).alias("gap_start"),
-        F.col("first_at").alias("gap_end"),
-        ((F.col("first_us") - F.lag("last_us").over(wc)) / F.lit(1e6)).alias("seconds"),
-    )
-    return inner.unionByName(across).where(F.col("seconds") > gap_seconds)
+        F.floor(arrived_us / F.lit(gap_seconds * 1_000_000)).alias("_bucket"),
+    ).agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
+    before = F.lag("last_at").over(Window.partitionBy("collector").orderBy("_bucket"))
+    gaps = buckets.select("collector", before.alias("gap_start"), F.col("first_at").alias("gap_end"))
+    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1e6)
+    return gaps.withColumn("seconds", seconds).where(F.col("seconds") > gap_seconds)
 
 
 def ingest_report_by_file(classified: DataFrame, capture_files: DataFrame) -> DataFrame:
@@ -201,6 +175,28 @@ def ingest_report_by_file(classified: DataFrame, capture_files: DataFrame) -> Da
     )
 
 
+def track_term_yield(tweets: DataFrame, capture_files: DataFrame) -> DataFrame:
+    """(term, files, tweets, matched, only_match) for every term that a file tracks.
+
+    `tweets` counts the tweets of the term's files, `matched` those whose text
+    holds it, and `only_match` those that hold no other term of their file.
+    Terms and texts are compared trimmed and lower-cased.
+    """
+    terms = F.array_distinct(F.filter(F.transform("track_terms", tx.normalise), lambda t: t != ""))
+    tracked = capture_files.select("file_name", terms.alias("terms"))
+    texts = tweets.select("file_name", tx.normalise(F.col("text")).alias("_text"))
+    held = F.filter("terms", lambda t: F.contains(F.col("_text"), t))
+    found = texts.join(tracked, "file_name").select("terms", held.alias("held"))
+    per_term = found.select(F.explode("terms").alias("term"), "held").groupBy("term").agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.count(F.when(F.array_contains("held", F.col("term")), 1)).alias("matched"),
+        F.count(F.when(F.array_contains("held", F.col("term")) & (F.size("held") == 1), 1)).alias("only_match"),
+    )
+    files = tracked.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("files"))
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("tweets", "matched", "only_match")]
+    return files.join(per_term, "term", "left").select("term", "files", *counts)
+
+
 def language_report(tweets: DataFrame, language_codes: DataFrame) -> DataFrame:
     """Tweets per stored language with its name and script where the code is known."""
     counts = tweets.groupBy("language").agg(F.count(F.lit(1)).alias("tweets"))

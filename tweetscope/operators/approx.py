@@ -7,6 +7,8 @@ across tasks, so memory per group is fixed however large the group is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tweetscope.functions.time import utc_day
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketches: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
+# Words that the frequent-items sketch tracks; its error is below 3.5 / TRACKED_WORDS of all tokens.
+TRACKED_WORDS = 10_000
 
 
 def approx_distinct_accounts_by_language(tweets: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -51,16 +55,20 @@ def approx_tweet_length_quantiles(
 
 
 def heavy_hitter_words(tweets: DataFrame, share: float = 0.005) -> DataFrame:
-    """(word, n) for tokens making up at least `share` of all tokens.
+    """(word, n) for tokens making up at least `share` of all tokens, in one pass.
 
-    One aggregation pass: partial counts are combined in each map task, the
-    total is a grouping set of the same aggregation, and the threshold is a
-    scalar of it.  Counts are exact, which is inside any approximation bound.
+    A frequent-items sketch and the total come from the same aggregate.  The
+    sketch errs by less than a thousandth of all tokens at TRACKED_WORDS, so
+    every word of at least `share` appears and none below nine tenths of it,
+    less that error.
     """
     words = tweets.select(F.explode(tx.tokens(F.col("text"))).alias("word"))
-    counts = words.rollup("word").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
-    total = counts.where(F.col("_g") == 1).select("n").scalar()
-    return counts.where((F.col("_g") == 0) & (F.col("n") >= F.lit(share) * total)).select("word", "n")
+    wanted = math.ceil(1 / (0.9 * share)) + 1
+    sketch = F.expr(f"approx_top_k(word, {wanted}, {TRACKED_WORDS})")
+    found = words.agg(sketch.alias("top"), F.count(F.lit(1)).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(0.9 * share) * F.col("total")).select(
+        F.col("item").alias("word"), F.col("count").alias("n")
+    )
 
 
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 0) -> DataFrame:

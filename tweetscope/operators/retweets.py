@@ -158,22 +158,27 @@ def top_retweeters(retweets: DataFrame, k: int = 100) -> DataFrame:
     return per_user.orderBy(F.desc("n"), F.asc("user_id")).limit(k)
 
 
-def retweet_cascade_stats(retweets: DataFrame, burst_ms: int = 3_600_000) -> DataFrame:
+def retweets_by_time(retweets: DataFrame) -> DataFrame:
+    """(retweeted_tweet_id, user_id, timestamp_ms, retweeted_user_id, n): equal retweets folded."""
+    return retweets.groupBy("retweeted_tweet_id", "user_id", "timestamp_ms").agg(
+        F.min("retweeted_user_id").alias("retweeted_user_id"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def retweet_cascade_stats(by_time: DataFrame, burst_ms: int = 3_600_000) -> DataFrame:
     """Per retweeted tweet: size, retweeters, first and last time, first-hour burst.
 
-    The burst count compares each retweet with its tweet's first time.  Rows
-    are first folded to one per (tweet, time), then joined to the per-tweet
-    first time, so a viral tweet contributes its distinct times, not every
-    retweet, to that join.
+    `by_time` are `retweets_by_time`, read twice, so pass a stored table.  The
+    burst compares each distinct time with its tweet's first one.
     """
-    stats = retweets.groupBy("retweeted_tweet_id").agg(
+    stats = by_time.groupBy("retweeted_tweet_id").agg(
         F.min("retweeted_user_id").alias("retweeted_user_id"),
-        F.count(F.lit(1)).alias("retweets"),
+        F.sum("n").alias("retweets"),
         F.countDistinct("user_id").alias("retweeters"),
         F.min("timestamp_ms").alias("first_ms"),
         F.max("timestamp_ms").alias("last_ms"),
     )
-    per_time = retweets.groupBy("retweeted_tweet_id", "timestamp_ms").agg(F.count(F.lit(1)).alias("_c"))
+    per_time = by_time.groupBy("retweeted_tweet_id", "timestamp_ms").agg(F.sum("n").alias("_c"))
     burst = (
         per_time.join(stats.select("retweeted_tweet_id", "first_ms"), "retweeted_tweet_id")
         .where(F.col("timestamp_ms") < F.col("first_ms") + burst_ms)
@@ -185,33 +190,120 @@ def retweet_cascade_stats(retweets: DataFrame, burst_ms: int = 3_600_000) -> Dat
     )
 
 
+def original_tweets(tweets: DataFrame) -> DataFrame:
+    """(tweet_id, captured, text, user_id, user_name, retweets), one row per original.
+
+    An original's own first capture gives its text and author; without one,
+    its latest retweet does.  Each tweet belongs to exactly one original, so
+    one aggregate does it all.
+    """
+    own = ~F.col("is_retweet")
+    fields = ("text", "user_id", "user_name")
+    first_own = F.min_by(F.struct(*fields), F.when(own, F.struct("arrived_at", "line_id")))
+    inside = F.struct(
+        F.col(TEXT).alias("text"), F.col("retweeted_user_id").alias("user_id"), F.col(NAME).alias("user_name")
+    )
+    last_inside = F.max_by(inside, F.when(~own, F.struct("timestamp_ms", "line_id")))
+    originals = tweets.groupBy(
+        F.when(own, F.col("tweet_id")).otherwise(F.col("retweeted_tweet_id")).alias("original_id")
+    ).agg(
+        F.bool_or(own).alias("captured"),
+        F.coalesce(first_own, last_inside).alias("_o"),
+        F.count(F.when(~own, 1)).alias("retweets"),
+    )
+    return originals.select(
+        F.col("original_id").alias("tweet_id"), "captured", *[F.col(f"_o.{f}").alias(f) for f in fields], "retweets"
+    )
+
+
+def coordinated_retweeters(by_time: DataFrame, window_ms: int, min_tweets: int) -> DataFrame:
+    """(account_a, account_b, tweets, min_gap_ms): accounts that meet on `min_tweets` tweets or more.
+
+    Two accounts meet on a tweet if they retweet it at most `window_ms` apart.
+    `by_time` are `retweets_by_time`, read several times, so pass a stored
+    table.  Retweets join within their tweet's time buckets, each with its own
+    bucket and the next, so a viral tweet's retweets are only compared with
+    those made at about the same time.  Accounts with fewer than `min_tweets`
+    tweets can't qualify and are left out first.
+    """
+    tweets_of = by_time.groupBy("user_id").agg(F.countDistinct("retweeted_tweet_id").alias("tweets"))
+    active = tweets_of.where(F.col("tweets") >= min_tweets).select("user_id")
+    bucket = F.floor(F.col("timestamp_ms") / F.lit(max(window_ms, 1)))
+    events = by_time.join(active, "user_id", "left_semi").select(
+        "retweeted_tweet_id", "user_id", "timestamp_ms", bucket.alias("bucket")
+    )
+    earlier = events.select(
+        "retweeted_tweet_id",
+        F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
+        F.col("user_id").alias("first_user"),
+        F.col("timestamp_ms").alias("first_ms"),
+    )
+    gap = F.col("timestamp_ms") - F.col("first_ms")
+    met = earlier.join(events, ["retweeted_tweet_id", "bucket"]).where(
+        gap.between(0, window_ms) & (F.col("user_id") != F.col("first_user"))
+    )
+    per_tweet = met.groupBy(
+        F.least("user_id", "first_user").alias("account_a"),
+        F.greatest("user_id", "first_user").alias("account_b"),
+        "retweeted_tweet_id",
+    ).agg(F.min(gap).alias("gap"))
+    pairs = per_tweet.groupBy("account_a", "account_b").agg(
+        F.count(F.lit(1)).alias("tweets"), F.min("gap").alias("min_gap_ms")
+    )
+    return pairs.where(F.col("tweets") >= min_tweets)
+
+
+def audiences(retweets: DataFrame) -> DataFrame:
+    """(author, user_id): which accounts retweet which, once each."""
+    return retweets.select(F.col("retweeted_user_id").alias("author"), "user_id").distinct()
+
+
+def audience_overlap(audience: DataFrame) -> DataFrame:
+    """(author_a, author_b, shared, jaccard) for accounts that share a retweeter.
+
+    `audience` are `audiences`, read several times, so pass a stored table.
+    Pairs grow with the square of the authors that one account retweets.
+    """
+    size = audience.groupBy("author").agg(F.count(F.lit(1)).alias("size"))
+    a = audience.withColumnRenamed("author", "author_a")
+    b = audience.withColumnRenamed("author", "author_b")
+    shared = (
+        a.join(b, "user_id")
+        .where(F.col("author_a") < F.col("author_b"))
+        .groupBy("author_a", "author_b")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    sized = shared.join(size.toDF("author_a", "size_a"), "author_a").join(size.toDF("author_b", "size_b"), "author_b")
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return sized.select("author_a", "author_b", "shared", (F.col("shared") / either).alias("jaccard"))
+
+
 def retweet_graph_edges(retweets: DataFrame) -> DataFrame:
     """(user_id, retweeted_user_id, n): who retweets whom, self-loops kept."""
     return retweets.groupBy("user_id", "retweeted_user_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def most_retweeted_by_account_id(retweets: DataFrame, k: int = 10) -> DataFrame:
-    """Most retweeted job keyed by account and tweet ids.
-
-    Authors rank by retweets, ties by smaller id; each author's winning
-    tweet ids are kept with the name and text of that tweet's latest retweet.
-    """
+def count_retweets_by_id(retweets: DataFrame) -> DataFrame:
+    """(retweeted_user_id, retweeted_tweet_id, n, name, text): name and text of the latest retweet."""
     counts = retweets.groupBy("retweeted_user_id", "retweeted_tweet_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.max_by(
-            F.struct(NAME, TEXT), F.struct("timestamp_ms", "line_id")
-        ).alias("_latest"),
+        F.max_by(F.struct(NAME, TEXT), F.struct("timestamp_ms", "line_id")).alias("_latest"),
     )
+    return counts.select("retweeted_user_id", "retweeted_tweet_id", "n", "_latest.*")
+
+
+def most_retweeted_by_account_id(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Most retweeted job keyed by account and tweet ids.
+
+    `counts` are `count_retweets_by_id`, read twice, so pass a stored table.
+    Authors rank by retweets, ties by smaller id.
+    """
     winners = top_tweets_of_top_authors(
         counts, k, author="retweeted_user_id", tweet="retweeted_tweet_id"
     )
-    return winners.select(
-        "n",
-        "retweeted_user_id",
-        "retweeted_tweet_id",
-        F.col("_latest." + NAME).alias(NAME),
-        F.col("_latest." + TEXT).alias(TEXT),
-    ).orderBy(F.desc("n"), "retweeted_user_id", "retweeted_tweet_id")
+    return winners.select("n", "retweeted_user_id", "retweeted_tweet_id", NAME, TEXT).orderBy(
+        F.desc("n"), "retweeted_user_id", "retweeted_tweet_id"
+    )
 
 
 def most_retweeted_per_group(retweets: DataFrame, by: str, k: int) -> DataFrame:

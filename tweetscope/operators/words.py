@@ -185,19 +185,21 @@ def word_cooccurrence(tweets: DataFrame, min_tweets: int = 20) -> DataFrame:
 
 
 def trending_words(by_day: DataFrame, min_count: int = 10, k: int = 10) -> DataFrame:
-    """Per day after the first: the k words that rose most against the day before."""
+    """Per day after the first: the k words that rose most against the day before.
+
+    `by_day` is read twice, so pass a stored table.  A word has at most one
+    row per day, which bounds the window that looks up its day before.
+    """
     counts = by_day.where(F.col("word") != "")
     first_day = counts.agg(F.min("day")).scalar()
-    today = counts.where((F.col("n") >= min_count) & (F.col("day") > first_day))
-    yesterday = counts.select(
-        F.date_add("day", 1).alias("day"), "word", F.col("n").alias("prev")
+    days_of_word = Window.partitionBy("word").orderBy("day")
+    follows = F.lag("day").over(days_of_word) == F.date_sub("day", 1)
+    prev = F.when(follows, F.lag("n").over(days_of_word)).otherwise(F.lit(0).cast("long"))
+    scored = (
+        counts.withColumn("prev", prev)
+        .where((F.col("n") >= min_count) & (F.col("day") > first_day))
+        .withColumn("score", (F.col("n") + 1).cast("double") / (F.col("prev") + 1))
     )
-    scored = today.join(yesterday, ["day", "word"], "left").select(
-        "day",
-        "word",
-        "n",
-        F.coalesce("prev", F.lit(0).cast("long")).alias("prev"),
-    ).withColumn("score", (F.col("n") + 1).cast("double") / (F.col("prev") + 1))
     w = Window.partitionBy("day").orderBy(F.desc("score"), F.asc("word"))
     return (
         scored.withColumn("position", F.row_number().over(w))
@@ -207,47 +209,53 @@ def trending_words(by_day: DataFrame, min_count: int = 10, k: int = 10) -> DataF
 
 
 def tf_idf_by_day(by_day: DataFrame) -> DataFrame:
-    """(day, word, n, tf, tfidf) for the non-empty words of each day."""
+    """(day, word, n, tf, tfidf) for the non-empty words of each day.
+
+    `by_day` is read three times, so pass a stored table.
+    """
     counts = by_day.where(F.col("word") != "")
     days = counts.select(F.countDistinct("day")).scalar()
     day_totals = counts.groupBy("day").agg(F.sum("n").alias("_total"))
-    doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    days_with_word = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    tf = F.col("n") / F.col("_total")
     return (
-        counts.join(day_totals, "day")
-        .join(doc_freq, "word")
-        .select(
-            "day",
-            "word",
-            "n",
-            (F.col("n") / F.col("_total")).alias("tf"),
-            ((F.col("n") / F.col("_total")) * F.log(days / F.col("_df"))).alias("tfidf"),
-        )
+        counts.withColumn("_df", days_with_word)
+        .join(day_totals, "day")
+        .select("day", "word", "n", tf.alias("tf"), (tf * F.log(days / F.col("_df"))).alias("tfidf"))
     )
 
 
-def bigram_pmi(tweets: DataFrame, min_count: int = 10) -> DataFrame:
-    """(bigram, n, pmi) for adjacent pairs seen at least `min_count` times.
+def adjacent_word_counts(tweets: DataFrame) -> DataFrame:
+    """(a, b, c, pairs, level): counts of words and of adjacent pairs, in one pass.
 
-    Unigram and bigram counts come from one exploded pass: each non-empty
-    token is exploded with its successor, and one grouping-set aggregation
-    yields the per-word counts, the per-pair counts and both totals.
+    Each non-empty token is exploded with its successor.  Level 0 has one row
+    per pair (b is null for last words), 1 one per word, 3 the totals.
     """
     words = tx.nonempty_tokens(F.col("text"))
     nexts = F.transform(words, lambda _, i: F.get(words, i + 1))
     exploded = tweets.select(F.explode(F.arrays_zip(words.alias("w"), nexts.alias("nx"))).alias("t"))
     flat = exploded.select(F.col("t.w").alias("a"), F.col("t.nx").alias("b"))
-    agg = flat.rollup("a", "b").agg(
+    return flat.rollup("a", "b").agg(
         F.count(F.lit(1)).alias("c"),
         F.count("b").alias("pairs"),
-        F.grouping_id().alias("_g"),
+        F.grouping_id().alias("level"),
     )
-    totals = agg.where(F.col("_g") == 3)
+
+
+def bigram_pmi(counts: DataFrame, min_count: int = 10) -> DataFrame:
+    """(bigram, n, pmi) for adjacent pairs seen at least `min_count` times.
+
+    `counts` are `adjacent_word_counts`, read several times, so pass a stored table.
+    """
+    totals = counts.where(F.col("level") == 3)
     tokens_total = totals.select("c").scalar()
     pairs_total = totals.select("pairs").scalar()
-    unigrams = agg.where(F.col("_g") == 1).select(F.col("a").alias("w"), F.col("c").alias("cw"))
-    bigrams = agg.where((F.col("_g") == 0) & F.col("b").isNotNull() & (F.col("c") >= min_count))
-    scored = bigrams.join(unigrams.withColumnRenamed("w", "a").withColumnRenamed("cw", "ca"), "a").join(
-        unigrams.withColumnRenamed("w", "b").withColumnRenamed("cw", "cb"), "b"
+    words = counts.where(F.col("level") == 1)
+    bigrams = counts.where((F.col("level") == 0) & F.col("b").isNotNull() & (F.col("c") >= min_count))
+    scored = (
+        bigrams.select("a", "b", "c")
+        .join(words.select("a", F.col("c").alias("ca")), "a")
+        .join(words.select(F.col("a").alias("b"), F.col("c").alias("cb")), "b")
     )
     pmi = F.log(
         (F.col("c") / pairs_total) / ((F.col("ca") / tokens_total) * (F.col("cb") / tokens_total))

@@ -15,8 +15,7 @@ from tweetscope.operators import approx as apx
 from tweetscope.operators import retweets as rt
 from tweetscope.operators import words as wd
 from tweetscope.operators.ingest import validate_records
-from tweetscope.plans.common import lines, retweets, snapshots, tweets
-from tweetscope.schema import TWEET_COLUMNS
+from tweetscope.plans.common import lines, retweets, snapshots, stored, tweets
 from tweetscope.sources.tables import read_table
 
 # Activity over time
@@ -57,12 +56,10 @@ def ingest_report_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.ingest_report_by_file(classified, read_table(spark, tables_dir, "capture_files"))
 
 
-def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tweets left after removing every copy of each deleted tweet id."""
-    classified = validate_records(lines(spark, tables_dir))
-    deleted = act.deleted_tweet_ids(classified)
-    kept = classified.where(F.col("status") == "ok").select("line_id", *TWEET_COLUMNS)
-    return act.apply_delete_notices(kept, deleted).select("line_id", *TWEET_COLUMNS)
+def track_term_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each filter term of the collectors brings in, alone and with others."""
+    files = read_table(spark, tables_dir, "capture_files")
+    return act.track_term_yield(tweets(spark, tables_dir, keep=("file_name",)), files)
 
 
 # Languages and text
@@ -102,19 +99,19 @@ def top_words_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wd.trending_words(word_frequency_by_day(spark, tables_dir))
+    return wd.trending_words(stored(word_frequency_by_day(spark, tables_dir), "day_words"))
 
 
 def tf_idf_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wd.tf_idf_by_day(word_frequency_by_day(spark, tables_dir))
+    return wd.tf_idf_by_day(stored(word_frequency_by_day(spark, tables_dir), "day_words"))
 
 
 def bigram_pmi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wd.bigram_pmi(tweets(spark, tables_dir))
+    return wd.bigram_pmi(stored(wd.adjacent_word_counts(tweets(spark, tables_dir)), "word_pairs"))
 
 
 def word_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wd.word_cooccurrence(tweets(spark, tables_dir))
+    return wd.word_cooccurrence(stored(tweets(spark, tables_dir).select("line_id", "text"), "texts"))
 
 
 def hashtag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +154,25 @@ def top_retweeters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retweet_cascade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.retweet_cascade_stats(retweets(spark, tables_dir))
+    return rt.retweet_cascade_stats(stored(rt.retweets_by_time(retweets(spark, tables_dir)), "retweet_times"))
+
+
+def original_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every original tweet, also those that reached the capture only inside retweets."""
+    return rt.original_tweets(tweets(spark, tables_dir, keep=("line_id", "arrived_at")))
+
+
+def coordinated_retweeters(
+    spark: SparkSession, tables_dir: str, window_ms: int = 60_000, min_tweets: int = 2
+) -> DataFrame:
+    """Pairs of accounts that repeatedly retweet the same tweets at about the same time."""
+    by_time = stored(rt.retweets_by_time(retweets(spark, tables_dir)), "retweet_times")
+    return rt.coordinated_retweeters(by_time, window_ms, min_tweets)
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of retweeted accounts by how many accounts retweet both."""
+    return rt.audience_overlap(stored(rt.audiences(retweets(spark, tables_dir)), "audiences"))
 
 
 def retweet_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +180,9 @@ def retweet_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_retweeted_by_account_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.most_retweeted_by_account_id(retweets(spark, tables_dir))
+    return rt.most_retweeted_by_account_id(
+        stored(rt.count_retweets_by_id(retweets(spark, tables_dir)), "retweet_counts")
+    )
 
 
 def most_retweeted_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +221,8 @@ def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tweet_author_profile_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return acc.profile_asof(tweets(spark, tables_dir), snapshots(spark, tables_dir))
+    timed = tweets(spark, tables_dir).select("line_id", "user_id", "timestamp_ms", "followers_count")
+    return acc.profile_asof(stored(timed, "tweet_times"), snapshots(spark, tables_dir))
 
 
 # Approximate aggregates and sampling

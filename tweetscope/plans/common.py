@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.operators.ingest import filter_retweets, ingest_tweets
+from tweetscope.session import run_folder
 from tweetscope.sources.tables import capture_lines, read_table
 
 
@@ -51,3 +52,15 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     so one row per snapshot_id is kept.
     """
     return read_table(spark, tables_dir, "account_snapshots").dropDuplicates(["snapshot_id"])
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """`df` written to a new run folder and read back.
+
+    For results that read their input more than once: the capture is then
+    parsed once, and each further read is of the narrow table.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, label)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -3,15 +3,18 @@ and JSON export, and the individual ingest steps as inspectable tables."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.operators import ingest as ops
+from tweetscope.operators.privacy import pseudonymise
 from tweetscope.plans.common import lines, tweets
 from tweetscope.session import run_folder
 from tweetscope.sinks.text import export_tweets_json as export_json_rows
-from tweetscope.sinks.text import sink_tweets_json
 from tweetscope.schema import TWEET_COLUMNS
+from tweetscope.sources.tables import scan_lines
 
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,6 +44,34 @@ def write_tweet_table(
     return spark.read.parquet(folder)
 
 
+def ingest_text_archive(
+    spark: SparkSession, paths: str | list[str], on_error: str = "fail", output_folder: str | None = None
+) -> DataFrame:
+    """Write the tweet table of an archive of text files, plain or compressed, and return it.
+
+    `paths` is a file, folder, glob or comma-separated list of these.  The
+    table goes to `output_folder`, a new run folder by default.
+    """
+    folder = output_folder or run_folder(spark, "tweets")
+    found = ops.ingest_tweets(scan_lines(spark, paths), on_error=on_error, keep=())
+    found.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def pseudonymised_tweets(
+    spark: SparkSession, tables_dir: str, secret: str | None = None, output_folder: str | None = None
+) -> DataFrame:
+    """Write the tweet table for sharing: pseudonyms for ids, no names, handles masked.
+
+    The same secret gives the same pseudonyms in every run; without one, this
+    run draws its own and forgets it.
+    """
+    folder = output_folder or run_folder(spark, "shared-tweets")
+    shared = pseudonymise(tweets(spark, tables_dir), secret or secrets.token_hex(32))
+    shared.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def quarantine_bad_lines(
     spark: SparkSession, tables_dir: str, output_folder: str | None = None
 ) -> DataFrame:
@@ -66,11 +97,6 @@ def quarantine_bad_lines(
     return stored.where("table = 'quarantine'").drop("table")
 
 
-def quarantined_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    """The tweet table written by `quarantine_bad_lines` into `folder`."""
-    return spark.read.parquet(f"{folder}/table=tweets").select("line_id", *TWEET_COLUMNS)
-
-
 def export_tweets_json(
     spark: SparkSession, tables_dir: str, output_folder: str | None = None
 ) -> DataFrame:

@@ -24,12 +24,14 @@ from pyspark.sql import types as T
 
 from tweetscope.functions.time import utc_day
 from tweetscope.operators import upserts as up
-from tweetscope.operators.ingest import ingest_tweets
+from tweetscope.operators.activity import apply_delete_notices as remove_deleted
+from tweetscope.operators.activity import deleted_tweet_ids
+from tweetscope.operators.ingest import ingest_tweets, validate_records
 from tweetscope.operators.retweets import most_retweeted_from_tweets
 from tweetscope.operators.tables import commit, commit_count, read_part
 from tweetscope.operators.words import word_frequency_by_day
-from tweetscope.plans.common import lines, tweets
-from tweetscope.schema import TWEET_COLUMNS
+from tweetscope.plans.common import lines, stored, tweets
+from tweetscope.schema import OK, TWEET_COLUMNS
 from tweetscope.session import run_folder
 from tweetscope.sources.tables import read_table
 
@@ -172,11 +174,12 @@ def write_partitioned_tweets(batch: DataFrame, root: str) -> None:
 
     Dynamic overwrite: only the (day, language) partitions present in the
     batch are replaced; all others stay as they are.  Rows are clustered by
-    partition first so each task writes few files.
+    partition first so each task writes few files; adaptive execution splits
+    the main language's day over several tasks.
     """
     out = batch.withColumn("day", utc_day(F.col("timestamp_ms"))).select(*PARTITIONED_COLUMNS)
     (
-        out.repartition("day", "language")
+        out.hint("rebalance", "day", "language")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "language")
@@ -185,9 +188,13 @@ def write_partitioned_tweets(batch: DataFrame, root: str) -> None:
 
 
 def read_partitioned_tweets(spark: SparkSession, root: str) -> DataFrame:
-    """The partitioned tweet table, partition values typed as written."""
-    schema = _schema(PARTITIONED_COLUMNS)
-    return spark.read.schema(schema).parquet(root).select(*PARTITIONED_COLUMNS)
+    """The partitioned tweet table, partition values typed as written.
+
+    A tweet's language is never null, but a folder name can't hold an empty
+    one: Spark stores and reads it as null.
+    """
+    table = spark.read.schema(_schema(PARTITIONED_COLUMNS)).parquet(root)
+    return table.withColumn("language", F.coalesce("language", F.lit(""))).select(*PARTITIONED_COLUMNS)
 
 
 def partitioned_tweet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,6 +211,30 @@ def partitioned_tweet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_partitioned_tweets(spark, root)
 
 
+# apply_delete_notices -----------------------------------------------------
+
+
+def read_tweets(spark: SparkSession, root: str) -> DataFrame:
+    return read_part(spark, root, "tweets", _schema(["line_id", *TWEET_COLUMNS]))
+
+
+def delete_tweets_run(spark: SparkSession, root: str, deleted_ids: DataFrame) -> None:
+    """Remove every copy of the given tweet ids from the tweet table at `root`."""
+    commit(spark, root, replace={"tweets": remove_deleted(read_tweets(spark, root), deleted_ids)})
+
+
+def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored tweet table after removing the tweets that delete notices name."""
+    root = run_folder(spark, "tweet_table")
+    classified = validate_records(lines(spark, tables_dir))
+    needed = classified.where((F.col("status") == OK) | F.col("deleted_id").isNotNull())
+    parsed = stored(needed.select("line_id", "status", "deleted_id", *TWEET_COLUMNS), "parsed_lines")
+    kept = parsed.where(F.col("status") == OK).select("line_id", *TWEET_COLUMNS)
+    commit(spark, root, replace={"tweets": kept})
+    delete_tweets_run(spark, root, deleted_tweet_ids(parsed))
+    return read_tweets(spark, root)
+
+
 # account_upsert_from_tweets -----------------------------------------------
 
 

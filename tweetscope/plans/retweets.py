@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tweetscope.operators import retweets as ops
 from tweetscope.operators.ingest import filter_retweets, ingest_tweets
-from tweetscope.plans.common import retweets
+from tweetscope.plans.common import retweets, stored
 from tweetscope.session import run_folder
 from tweetscope.sinks.text import sink_top_tweets as write_top_tweets
 
@@ -67,7 +67,7 @@ def top_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 def semi_join_top_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """(line_id, name, text) of every retweet of a top-k author."""
-    rts = retweets(spark, tables_dir)
+    rts = stored(retweets(spark, tables_dir).select("line_id", ops.NAME, ops.TEXT), "retweets")
     top = ops.top_users(ops.count_retweets_by_user(rts), k)
     return ops.semi_join_top_users(rts, top).select(
         "line_id", ops.NAME, ops.TEXT

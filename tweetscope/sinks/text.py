@@ -83,8 +83,3 @@ def tweet_json(tweets: DataFrame) -> Column:
 def export_tweets_json(tweets: DataFrame) -> DataFrame:
     """(line_id, json) for every tweet."""
     return tweets.select("line_id", tweet_json(tweets).alias("json"))
-
-
-def sink_tweets_json(tweets: DataFrame, folder: str) -> None:
-    """Write one JSON object per line, in parallel part files."""
-    tweets.select(tweet_json(tweets).alias("value")).write.mode("errorifexists").text(folder)

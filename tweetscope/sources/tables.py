@@ -6,6 +6,7 @@ only the columns an operator needs, so Catalyst prunes the parquet scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +55,21 @@ def capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tweet_lines")
 
 
+def split_paths(paths: str) -> list[str]:
+    """The paths of a comma-separated list; commas inside a glob's braces stay."""
+    return [p.strip() for p in re.split(r",(?![^{]*})", paths) if p.strip()]
+
+
 def scan_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read raw capture files as text, one row per line.
 
-    Takes a file, a folder, a glob or a list of them; compressed files are
-    decompressed by extension.  Returns `value` plus the file each line came
-    from, so that a bad line can be traced.  A comma-separated string is not
-    split by Spark, so pass a list for several paths.
+    Takes a file, a folder (with its subfolders), a glob, or several of them
+    as a list or separated by commas; compressed files are decompressed by
+    extension.  A line ends at LF, CR or CR LF.  Returns `value` plus the file
+    each line came from, so that a bad line can be traced.  A path that
+    doesn't exist is an error.
     """
-    path_list = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(path_list).select(
+    path_list = split_paths(paths) if isinstance(paths, str) else list(paths)
+    return spark.read.option("recursiveFileLookup", "true").text(path_list).select(
         F.col("value"), F.input_file_name().alias("file_name")
     )
