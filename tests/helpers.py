@@ -36,3 +36,30 @@ def same_rows(df, con, sql) -> tuple[bool, str]:
         return True, ""
     extra, missing = a - b, b - a
     return False, f"extra {list(extra)[:3]} missing {list(missing)[:3]}"
+
+
+TWEET_TYPES = (
+    "line_id long, tweet_id long, text string, user_id long, user_name string, language string, "
+    "followers_count long, is_retweet boolean, retweeted_user_id long, retweeted_tweet_id long, "
+    "retweeted_user_name string, timestamp_ms long, retweeted_text string, arrived_at timestamp, file_name string"
+)
+
+
+def tweet_table(spark, *tweets):
+    """A made-up tweet table: each tweet is a dict of the columns that matter to the test."""
+    names = [column.split()[0] for column in TWEET_TYPES.split(", ")]
+    rows = []
+    for number, tweet in enumerate(tweets, 1):
+        unknown = set(tweet) - set(names)
+        assert not unknown, unknown
+        usual = {
+            "line_id": number, "tweet_id": number, "text": "", "user_id": 1, "user_name": "Ana", "language": "es",
+            "followers_count": 0, "is_retweet": "retweeted_tweet_id" in tweet, "timestamp_ms": 0,
+        }
+        rows.append(tuple((usual | tweet).get(name) for name in names))
+    return spark.createDataFrame(rows, TWEET_TYPES)
+
+
+def rows_of(df):
+    """A result's rows as a sorted list of tuples."""
+    return sorted((tuple(r) for r in df.collect()), key=repr)

@@ -12,7 +12,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import as_multiset
+from helpers import as_multiset, rows_of, tweet_table
 from tweetscope.operators import upserts as up
 from tweetscope.operators.tables import commit, read_part
 from tweetscope.plans import maintenance as mt
@@ -181,3 +181,18 @@ def test_latest_profiles_keeps_newest_lookup(spark, root):
 def test_first_capture_is_one_aggregate(spark, lines):
     plan = up.first_capture_per_tweet(ingest(lines))._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_partitioned_table_keeps_an_empty_language(spark, scratch):
+    root = f"{scratch}/{uuid.uuid4().hex}"
+    tweets = tweet_table(spark, {"language": ""}, {"language": "es"}, {"language": "es "})
+    mt.write_partitioned_tweets(tweets, root)
+    assert rows_of(mt.read_partitioned_tweets(spark, root).select("line_id", "language")) == [(1, ""), (2, "es"), (3, "es ")]
+
+
+def test_deleted_tweets_leave_the_stored_table(spark, scratch):
+    root = f"{scratch}/{uuid.uuid4().hex}"
+    tweets = tweet_table(spark, {"tweet_id": 7}, {"tweet_id": 7}, {"tweet_id": 8}).drop("arrived_at", "file_name")
+    commit(spark, root, replace={"tweets": tweets})
+    mt.delete_tweets_run(spark, root, spark.createDataFrame([(7,), (9,)], "tweet_id long"))
+    assert [r.tweet_id for r in mt.read_tweets(spark, root).collect()] == [8]

@@ -40,3 +40,31 @@ def test_scan_plain_and_gzip_files(spark, scratch):
     assert {os.path.basename(r.file_name) for r in tweets} == {"a.ndjson", "b.ndjson.gz"}
     # A folder reads every file in it.
     assert scan_lines(spark, folder).count() == 5
+
+
+def test_tweets_from_an_archive_of_text_files(spark, tmp_path):
+    import gzip
+    import json
+
+    import pytest
+
+    from tweetscope.plans.ingest import ingest_text_archive
+
+    def line(number):
+        user = {"id": 1, "name": "Ana", "followers_count": 2}  # made up for the test
+        return json.dumps({"id": number, "text": "hola", "lang": "es", "timestamp_ms": "5", "user": user})
+
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "a.txt").write_bytes(f"{line(1)}\r\n{line(2)}\r{line(2)}\n\n".encode())
+    (tmp_path / "in" / "deep" / "b.gz").write_bytes(gzip.compress(f"{line(3)}\n{{broken\n".encode()))
+
+    def ids(paths, **options):
+        return sorted(r.tweet_id for r in ingest_text_archive(spark, paths, **options).collect())
+
+    assert ids(f"{tmp_path}/in", on_error="drop") == [1, 2, 2, 3]
+    assert ids(f"{tmp_path}/in/*.txt") == [1, 2, 2]
+    assert ids(f"{tmp_path}/in/a.{{txt,csv}},{tmp_path}/in/deep", on_error="drop") == [1, 2, 2, 3]
+    with pytest.raises(Exception, match="ingest failed on a malformed line"):
+        ids(f"{tmp_path}/in")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        ids(f"{tmp_path}/missing")
