@@ -53,7 +53,9 @@ def test_communities_settle_where_neighbours_would_swap_labels(spark):
 
 def test_topics_count_tweets_with_rare_words(spark):
     texts = ["estadio gol partido"] * 6 + ["unicornio"]
-    tweets = spark.createDataFrame(list(enumerate([*texts, "", "de la"])), "line_id long, text string")
-    topics = models.topic_clusters(tweets, k=2).collect()
-    assert sum(r.tweets for r in topics) == 7
+    rows = [(i, 1, 0, text) for i, text in enumerate([*texts, "", "de la"])]
+    tweets = spark.createDataFrame(rows, "line_id long, user_id long, timestamp_ms long, text string")
+    topics = models.topic_clusters(tweets, models.fit_topics(tweets, k=2)).collect()
+    assert sum(r.tweets for r in topics) == 8
+    assert not {"de", "la"} & {word for r in topics for word in r.terms}
     assert "unicornio" in {word for r in topics for word in r.terms}

@@ -8,7 +8,7 @@ on executors; the only things that reach the driver are model parameters
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -22,10 +22,11 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetscope.functions import text as tx
+from tweetscope.functions.time import utc_day
 
 # Language codes the language model tells apart.
 LANGUAGE_LABELS = ["es", "en", "ca", "fr", "pt", "it", "de", "nl", "tr", "ja", "ru", "el", "eu"]
@@ -94,60 +95,45 @@ def popularity_examples(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     Originals are the tweets posted in the capture (not retweets) and the
     tweets that captured retweets point to.  The label is the number of
     captured retweet records of that tweet id.  Author features come from the
-    author's latest profile lookup when there is one, else from the tweet.
+    author's latest profile lookup.  Values that only a captured original has,
+    such as its time or its author's followers then, would give the label away
+    and are left out.
     """
-    own = tweets.where(~F.col("is_retweet")).select(
-        "tweet_id",
-        F.col("user_id").alias("author_id"),
-        "text",
-        F.col("followers_count").alias("tweet_followers"),
-        "timestamp_ms",
-    )
-    retweets = tweets.where(F.col("is_retweet"))
-    pointed = retweets.select(
-        F.col("retweeted_tweet_id").alias("tweet_id"),
-        F.col("retweeted_user_id").alias("author_id"),
-        F.col("retweeted_text").alias("text"),
-        F.lit(None).cast("bigint").alias("tweet_followers"),
-        "timestamp_ms",
-    )
-    originals = own.unionByName(pointed).groupBy("tweet_id").agg(
-        F.first("author_id", ignorenulls=True).alias("author_id"),
-        F.max_by("text", F.col("text").isNotNull()).alias("text"),
-        F.max("tweet_followers").alias("tweet_followers"),
-        F.min("timestamp_ms").alias("first_seen_ms"),
-    )
-    counts = retweets.groupBy(F.col("retweeted_tweet_id").alias("tweet_id")).agg(
-        F.count(F.lit(1)).alias("retweets")
+    retweet = F.col("is_retweet")
+    originals = (
+        tweets.select(
+            F.when(retweet, F.col("retweeted_tweet_id")).otherwise(F.col("tweet_id")).alias("tweet_id"),
+            F.when(retweet, F.col("retweeted_user_id")).otherwise(F.col("user_id")).alias("author_id"),
+            F.when(retweet, F.col("retweeted_text")).otherwise(F.col("text")).alias("text"),
+            retweet.cast("bigint").alias("retweet"),
+        )
+        .groupBy("tweet_id")
+        .agg(F.min(F.struct("author_id", "text")).alias("original"), F.sum("retweet").alias("retweets"))
+        .select("tweet_id", "original.*", "retweets")
     )
     prof = profiles.select(
         F.col("user_id").alias("author_id"),
         F.col("followers_count").alias("profile_followers"),
         F.col("verified").cast("double").alias("verified"),
     )
-    examples = (
-        originals.join(counts, "tweet_id", "left")
-        .join(prof, "author_id", "left")
-        .select(
-            "tweet_id",
-            "author_id",
-            "text",
-            F.coalesce("retweets", F.lit(0)).alias("retweets"),
-            F.log1p(
-                F.coalesce("profile_followers", "tweet_followers", F.lit(0)).cast("double")
-            ).alias("log_followers"),
-            F.coalesce("verified", F.lit(0.0)).alias("verified"),
-            F.length("text").cast("double").alias("length"),
-            F.size(tx.hashtags(F.col("text"))).cast("double").alias("hashtags"),
-            F.size(tx.mentions(F.col("text"))).cast("double").alias("mentions"),
-            F.size(tx.link_hosts(F.col("text"))).cast("double").alias("links"),
-            F.hour(F.timestamp_millis("first_seen_ms")).cast("double").alias("hour"),
-        )
+    return originals.join(prof, "author_id", "left").select(
+        "tweet_id",
+        "author_id",
+        "text",
+        "retweets",
+        F.log1p(F.coalesce("profile_followers", F.lit(0)).cast("double")).alias("log_followers"),
+        F.coalesce("verified", F.lit(0.0)).alias("verified"),
+        F.length("text").cast("double").alias("length"),
+        F.size(tx.hashtags(F.col("text"))).cast("double").alias("hashtags"),
+        F.size(tx.mentions(F.col("text"))).cast("double").alias("mentions"),
+        F.size(tx.link_hosts(F.col("text"))).cast("double").alias("links"),
     )
-    return examples.where(F.col("text").isNotNull())
 
 
-POPULARITY_FEATURES = ["log_followers", "verified", "length", "hashtags", "mentions", "links", "hour"]
+POPULARITY_FEATURES = ["log_followers", "verified", "length", "hashtags", "mentions", "links"]
+
+# Tweets whose id this number divides are held out of the fit.
+HELD_OUT_EVERY = 7
 
 
 def popularity_pipeline(seed: int = 7) -> Pipeline:
@@ -160,20 +146,46 @@ def popularity_pipeline(seed: int = 7) -> Pipeline:
     )
 
 
-def predict_popularity(examples: DataFrame, test_share: float = 0.1, seed: int = 7) -> DataFrame:
-    """Fit on a random share of tweets, predict all: (tweet_id, split, retweets, predicted)."""
+def predict_popularity(examples: DataFrame, seed: int = 7) -> DataFrame:
+    """Fit on the tweets not held out, predict all: (tweet_id, author_id, split, retweets, predicted).
+
+    Without tweets to learn from, predictions are null.
+    """
     labelled = examples.withColumn("label", F.log1p(F.col("retweets").cast("double")))
-    labelled = labelled.withColumn(
-        "split", F.when(F.rand(seed) < F.lit(test_share), F.lit("test")).otherwise(F.lit("train"))
-    )
-    model = popularity_pipeline(seed).fit(labelled.where(F.col("split") == "train"))
-    scored = model.transform(labelled)
+    held_out = F.col("tweet_id") % HELD_OUT_EVERY == 0
+    labelled = labelled.withColumn("split", F.when(held_out, "test").otherwise("train"))
+    train = labelled.where(F.col("split") == "train")
+    if train.isEmpty():
+        scored = labelled.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = popularity_pipeline(seed).fit(train).transform(labelled)
+    predicted = F.when(F.col("prediction").isNotNull(), F.greatest(F.expm1("prediction"), F.lit(0.0)))
     return scored.select(
         "tweet_id",
         "author_id",
         "split",
         "retweets",
-        F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("predicted"),
+        predicted.alias("predicted"),
+    )
+
+
+def popularity_error(predictions: DataFrame) -> DataFrame:
+    """One row: (examples, held_out, baseline_error, model_error).
+
+    Errors are root mean squares over the held-out tweets' log(1 + retweets).
+    The baseline always predicts the mean of the other tweets.  Both errors are
+    null where there are no held-out tweets or no others.
+    """
+    target = F.log1p(F.col("retweets").cast("double"))
+    held_out = F.when(F.col("split") == "test", target)
+    others = F.when(F.col("split") == "train", target)
+    # The mean square distance from a value is the variance plus the squared distance of the mean.
+    baseline = F.sqrt(F.var_pop(held_out) + F.pow(F.avg(held_out) - F.avg(others), F.lit(2)))
+    return predictions.agg(
+        F.count(F.lit(1)).alias("examples"),
+        F.count(held_out).alias("held_out"),
+        baseline.alias("baseline_error"),
+        F.sqrt(F.avg(F.pow(F.log1p("predicted") - held_out, F.lit(2)))).alias("model_error"),
     )
 
 
@@ -182,59 +194,87 @@ def predict_popularity(examples: DataFrame, test_share: float = 0.1, seed: int =
 # Languages whose stop words Spark ships and that occur in the capture.
 STOP_WORD_LANGUAGES = ["english", "spanish", "french", "portuguese", "italian", "german", "dutch", "turkish", "russian"]
 
+TOPICS = 10
+TOPIC_SLOTS = 1 << 14
 
-def topic_words(tweets: DataFrame) -> DataFrame:
-    """Each tweet's non-empty tokens, cleaned of links, mentions and stop words."""
-    kept = F.filter(
-        tx.tokens(clean_text(F.col("text"))),
-        lambda t: (F.length(t) > 2) & ~t.rlike(r"^\W+$"),
-    )
-    toks = tweets.select(
-        "line_id", F.coalesce(kept, F.array().cast("array<string>")).alias("raw_words")
-    )
+
+def _telling(word: Column) -> Column:
+    """Whether a word can name a topic: no link, mention, stop word, sign or very short word."""
     stop = sorted({w for lang in STOP_WORD_LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(lang)})
-    return StopWordsRemover(inputCol="raw_words", outputCol="words", stopWords=stop).transform(toks)
+    return (F.length(clean_text(word)) > 2) & ~word.rlike(r"^\W+$") & ~word.isin(stop)
 
 
-def topic_clusters(
-    tweets: DataFrame, k: int = 8, slots: int = 1 << 14, top_terms: int = 10, seed: int = 7
-) -> DataFrame:
-    """(topic, tweets, terms): LDA topics, their size and leading words.
+def _slot(word: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
 
-    A tweet belongs to its most probable topic.  Every word of every tweet
-    counts: words are hashed into `slots`, which bounds the model's size, and
-    a leading slot is named by its most frequent word.  Tweets without words
-    belong to no topic.
-    """
-    words = topic_words(tweets).where(F.size("words") > 0)
-    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
-    hashed = words.withColumn("slots", F.transform("words", lambda w: slot(w).cast("string")))
+
+def _word_slots(tweets: DataFrame, slots: int) -> DataFrame:
+    """`tweets` with their non-empty tokens as `words` and the counts of their slots as `tf`."""
+    words = tweets.withColumn("words", tx.nonempty_tokens(F.col("text")))
+    hashed = words.withColumn("slots", F.transform("words", lambda w: _slot(w, slots).cast("string")))
     counter = CountVectorizerModel.from_vocabulary(
         [str(i) for i in range(slots)], inputCol="slots", outputCol="tf"
     )
-    tf = counter.transform(hashed)
+    return counter.transform(hashed).drop("slots")
+
+
+def fit_topics(tweets: DataFrame, k: int = TOPICS, slots: int = TOPIC_SLOTS, seed: int = 7) -> LDAModel | None:
+    """An LDA model of `k` topics over every word of every tweet; None if there are no words.
+
+    Words are hashed into `slots`, which bounds the model's size.
+    """
+    tf = _word_slots(tweets, slots).where(F.size("words") > 0).select("tf")
+    if tf.isEmpty():
+        return None
     lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="tf", optimizer="online", subsamplingRate=1.0)
-    model = lda.fit(tf)
-    counts = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    vocab = counts.groupBy(slot("word").alias("term")).agg(
-        F.max_by("word", F.struct("n", "word")).alias("word")
+    return lda.fit(tf)
+
+
+def assign_topics(tweets: DataFrame, model: LDAModel | None) -> DataFrame:
+    """(line_id, user_id, day, topic, probability): each tweet's most probable topic.
+
+    Ties go to the smaller number.  Tweets without words have no topic.
+    """
+    columns = ["line_id", "user_id", utc_day(F.col("timestamp_ms")).alias("day")]
+    if model is None:
+        return tweets.select(*columns, F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("probability"))
+    scored = model.transform(_word_slots(tweets, model.vocabSize()))
+    scored = scored.withColumn("shares", F.when(F.size("words") > 0, vector_to_array("topicDistribution")))
+    return scored.select(
+        *columns,
+        (F.array_position("shares", F.array_max("shares")) - 1).cast("int").alias("topic"),
+        F.array_max("shares").alias("probability"),
     )
-    described = model.describeTopics(top_terms).select(
-        "topic", F.posexplode("termIndices").alias("rank", "term")
+
+
+def topic_clusters(tweets: DataFrame, model: LDAModel | None, top_terms: int = 10) -> DataFrame:
+    """(topic, tweets, terms): the topics, their size and leading words.
+
+    A slot stands for its most frequent word.  Slots that stand for stop words,
+    links, mentions or signs shape topics but don't name them.
+    """
+    if model is None:
+        return tweets.sparkSession.createDataFrame([], "topic int, tweets bigint, terms array<string>")
+    slots = model.vocabSize()
+    words = tweets.select(F.explode(tx.nonempty_tokens(F.col("text"))).alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    names = counts.groupBy(_slot(F.col("word"), slots).alias("term")).agg(
+        F.max_by("word", F.struct("n", "word")).alias("word")
     )
+    weights = model.describeTopics(slots).select("topic", F.posexplode("termIndices").alias("rank", "term"))
+    order = Window.partitionBy("topic").orderBy("rank")
     topics = (
-        F.broadcast(described).join(vocab, "term")
+        weights.join(names.where(_telling(F.col("word"))), "term")
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= top_terms)
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("_t"))
-        .select("topic", F.transform("_t", lambda t: t["word"]).alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("leading"))
+        .select("topic", F.col("leading.word").alias("terms"))
     )
-    dist = vector_to_array(F.col("topicDistribution"))
-    assigned = model.transform(tf).select(
-        (F.array_position(dist, F.array_max(dist)) - 1).cast("int").alias("topic")
-    )
-    sizes = assigned.groupBy("topic").agg(F.count(F.lit(1)).alias("tweets"))
-    return topics.join(sizes, "topic", "left").select(
-        "topic", F.coalesce("tweets", F.lit(0)).alias("tweets"), "terms"
+    sizes = assign_topics(tweets, model).groupBy("topic").agg(F.count(F.lit(1)).alias("tweets"))
+    every = weights.select("topic").distinct()
+    return every.join(topics, "topic", "left").join(sizes, "topic", "left").select(
+        "topic", F.coalesce("tweets", F.lit(0)).alias("tweets"), F.coalesce("terms", F.array().cast("array<string>")).alias("terms")
     )
 
 
@@ -242,14 +282,15 @@ def topic_clusters(
 
 
 def word_embeddings(
-    tweets: DataFrame, size: int = 50, min_count: int = 5, window: int = 5
+    tweets: DataFrame, size: int = 200, min_count: int = 5, window: int = 5
 ) -> DataFrame:
     """(word, vector): a vector per word used at least `min_count` times.
 
     A word's neighbours are the tokens up to `window` places away in the same
     tweet.  Each neighbour's positive pointwise mutual information with the
     word is added, with a sign of its own, to one of `size` dimensions, both
-    picked by its hash; vectors have length 1.  Words that appear in similar
+    picked by its hash; vectors have length 1.  With few dimensions, neighbours
+    that share one blur the vectors.  Words that appear in similar
     contexts get nearby vectors.  All of it is grouped counts.
     """
     sentences = tweets.select(tx.nonempty_tokens(F.col("text")).alias("words"))
@@ -285,20 +326,31 @@ def _norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(F.transform(vector, lambda x: x * x), F.lit(0.0), lambda a, x: a + x))
 
 
-def nearest_words(vectors: DataFrame, word: str, k: int = 10) -> DataFrame:
-    """(word, similarity): the k words whose vectors are closest in cosine to `word`'s.
+def nearest_words(vectors: DataFrame, word: str | None, k: int = 10) -> DataFrame:
+    """(position, word, similarity): the k words whose vectors are closest in cosine to `word`'s.
 
-    Only the one query vector is read to the driver; the scoring runs where
-    the vectors are.
+    `word` is cleaned like a token; ties go by word.  A word without a vector
+    gives no rows.  Only the one query vector is read to the driver; the
+    scoring runs where the vectors are.
     """
-    row = vectors.where(F.col("word") == F.lit(word)).select("vector").first()
+    given = tx.normalise(F.lit(word))
+    row = vectors.where(F.col("word") == given).select("vector").first()
     if row is None:
-        return vectors.sparkSession.createDataFrame([], "word string, similarity double")
+        return vectors.sparkSession.createDataFrame([], "position int, word string, similarity double")
     target = F.array(*[F.lit(float(x)) for x in row["vector"]])
     dot = F.aggregate(
         F.zip_with("vector", target, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
     )
-    scored = vectors.where(F.col("word") != F.lit(word)).select(
-        "word", (dot / (_norm(F.col("vector")) * _norm(target))).alias("similarity")
-    )
-    return scored.orderBy(F.desc("similarity"), "word").limit(k)
+    cosine = F.least(F.greatest(dot / (_norm(F.col("vector")) * _norm(target)), F.lit(-1.0)), F.lit(1.0))
+    scored = vectors.where(F.col("word") != given).select("word", cosine.alias("similarity"))
+    order = [F.desc("similarity"), F.asc("word")]
+    nearest = scored.orderBy(*order).limit(k)
+    return nearest.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "word", "similarity")
+
+
+def leading_word(tweets: DataFrame, language: str) -> str | None:
+    """The most frequent word of a language's own tweets (not retweets), ties by word."""
+    own = tweets.where(~F.col("is_retweet") & (F.col("language") == language))
+    words = own.select(F.explode(tx.nonempty_tokens(F.col("text"))).alias("word"))
+    row = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").first()
+    return row["word"] if row else None

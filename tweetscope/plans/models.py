@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tweetscope.operators import models as m
 from tweetscope.operators.tables import keep_last
-from tweetscope.plans.common import snapshots, tweets
+from tweetscope.plans.common import snapshots, stored, tweets
 
 
 def language_identification_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,14 +28,37 @@ def retweet_popularity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     profiles = keep_last(lookups, "user_id", ["taken_at", "snapshot_id"])
     examples = m.popularity_examples(tweets(spark, tables_dir), profiles)
-    return m.predict_popularity(examples)
+    return m.predict_popularity(stored(examples, "popularity_examples"))
 
 
-def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retweet_popularity_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The popularity model's error on held-out tweets beside that of predicting the mean."""
+    return m.popularity_error(retweet_popularity_model(spark, tables_dir))
+
+
+def _worded_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored(tweets(spark, tables_dir).select("line_id", "user_id", "timestamp_ms", "text"), "tweet_texts")
+
+
+def topic_clusters(spark: SparkSession, tables_dir: str, k: int = m.TOPICS) -> DataFrame:
     """(topic, tweets, terms): what the capture's tweets talk about."""
-    return m.topic_clusters(tweets(spark, tables_dir))
+    captured = _worded_tweets(spark, tables_dir)
+    return m.topic_clusters(captured, m.fit_topics(captured, k))
+
+
+def topic_assignments(spark: SparkSession, tables_dir: str, k: int = m.TOPICS) -> DataFrame:
+    """(line_id, user_id, day, topic, probability): every tweet's most probable topic."""
+    captured = _worded_tweets(spark, tables_dir)
+    return m.assign_topics(captured, m.fit_topics(captured, k))
 
 
 def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, vector) for every word used at least five times."""
     return m.word_embeddings(tweets(spark, tables_dir))
+
+
+def nearest_words(spark: SparkSession, tables_dir: str, word: str | None = None, k: int = 10) -> DataFrame:
+    """(position, word, similarity): words used like `word`, by default the leading Spanish one."""
+    captured = stored(tweets(spark, tables_dir).select("text", "language", "is_retweet"), "tweet_texts")
+    given = m.leading_word(captured, "es") if word is None else word
+    return m.nearest_words(stored(m.word_embeddings(captured), "word_vectors"), given, k)
