@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,6 +68,25 @@ def test_similar_texts_match_brute_force(docs, group_shingles):
             assert (r.n_shingles, r.component_id) == (len(rows[r.doc_id]), expected[r.doc_id])
 
 
+def test_copies_of_a_text_that_stands_for_others_in_another_partition(spark):
+    words = lambda name, count: " ".join(f"{name}{i}" for i in range(count))
+    passage, chapter = words("p", 60), words("c", 120)
+    node = lambda text: ngram_join._fingerprint(next(ngram_join.batch_sets(pa.array([text])))[1])
+    short = [f"{passage} short{i}" for i in range(40)]
+    # The long text has the least fingerprint, so the short ones are tied to it.
+    least = min(map(node, short))
+    quoting = next(t for t in (f"{chapter} {passage} n{i}" for i in range(10_000)) if node(t) < least)
+    # The chapter is more frequent than the passage, so the long text is listed under the passage.
+    others = [" ".join(f"{chapter} own{i}-{k}" if not k else f"own{i}-{k}" for k in range(100)) for i in range(80)]
+    crowded, sparse = [*short, quoting], [quoting, f"{passage} apart"]
+    for parts in ([crowded, sparse, others], [sparse, crowded, others]):
+        rows = [[(100 * p + i, t) for i, t in enumerate(part)] for p, part in enumerate(parts)]
+        dealt = spark.sparkContext.parallelize(rows, len(rows)).flatMap(lambda part: part)
+        found = ngram_join.link_similar_texts(spark.createDataFrame(dealt, "doc_id int, text string")).collect()
+        component = {r.doc_id: r.component_id for r in found}
+        assert len({component[i] for part in rows for i, t in part if t.startswith(passage)}) == 1
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns

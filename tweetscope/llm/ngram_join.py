@@ -232,7 +232,8 @@ def _meetings(postings: DataFrame) -> DataFrame:
             held = rows[:, cut:]
         yield from meet(held)
 
-    sorted_lists = postings.repartition("token").sortWithinPartitions("token", "node")
+    # Of equal rows the first counts, which is the one that stands for a long list, if any.
+    sorted_lists = postings.repartition("token").sortWithinPartitions("token", "node", "n")
     return sorted_lists.mapInArrow(run, "a bigint, b bigint, size_a bigint, size_b bigint, shared bigint")
 
 
