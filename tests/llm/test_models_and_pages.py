@@ -8,7 +8,7 @@ import zipfile
 import numpy as np
 import pytest
 
-from tweetscope.llm import language_id, quality, queries, toxicity, vector_links, web_archive
+from tweetscope.llm import language_id, quality, queries, samples, toxicity, vector_links, web_archive
 from tweetscope.session import run_folder
 
 
@@ -38,6 +38,28 @@ def test_models_on_odd_rows(spark):
     assert {r.quality_score for r in quality.score_quality(rows, quality.fit_quality(sample)).collect()} == {0.0}
 
 
+def test_languages_of_long_and_of_copied_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_ROWS", 10)
+    english = [(f"the weather of day {i} was good and the people went out", "en") for i in range(300)]
+    german = [(f"das Wetter am Tag {i} war gut und die Leute gingen hinaus " * 1500, "de") for i in range(4)]
+    french = [("le temps était beau et les gens sont sortis dans la rue", "fr")] * 3000
+    for rows in (german, english + german + french):
+        table = spark.createDataFrame(rows, "text string, lang string")
+        found = language_id.identify_language(table.distinct(), language_id.fit_language(table))
+        assert found.where("lang != lang_pred").count() == 0
+
+
+def test_samples_take_long_texts_within_their_limit(spark, monkeypatch):
+    docs = spark.range(40).selectExpr("id doc_id", "repeat(concat('word', id, ' '), 12000) text")
+    labels = docs.selectExpr("doc_id", "int(doc_id = 7) toxic")
+    drawn = samples.labelled_sample(docs.union(docs), labels, "toxic", 100)
+    assert sorted(r.label for r in drawn.collect()) == [0] * 39 + [1]
+    monkeypatch.setattr(samples, "SAMPLE_BYTES", 500_000)
+    labels_drawn = [r.label for r in samples.labelled_sample(docs, labels, "toxic", 100).collect()]
+    assert set(labels_drawn) == {0, 1} and 6 <= len(labels_drawn) <= 9
+    assert samples.labelled_sample(docs, labels.where("false"), "toxic", 100).count() == 0
+
+
 def test_posteriors_follow_the_better_voters():
     rng = np.random.default_rng(2)
     truth = rng.random(3000) < 0.2

@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetscope.llm.samples import SAMPLE_TEXT_BYTES
 from tweetscope.llm.shingles import slices, text_bytes
 
 # Hashed n-grams.
 SLOTS = 2048
 # Texts whose vectors are clustered, at most about; all texts count for the IDF.
 SAMPLE_ROWS = 8_000
+# Drawn from every language besides its share, so that chance leaves none out.
+_SPARE_ROWS = 32
 CENTROIDS = 4
 # A text is rejected beyond this many times the distance that 99 % of a centroid's own texts keep.
 REJECT_BEYOND = 1.25
@@ -106,8 +107,8 @@ def fit_language(docs: DataFrame, text_column: str = "text", language_column: st
     """Fit on all rows with a text and a language.
 
     Document frequencies count every such row; centroids are clustered on a
-    sample of about `SAMPLE_ROWS`.  Rows without a language are not used.  An
-    empty table gives a model without centroids.
+    sample of about `SAMPLE_ROWS` distinct texts of any length.  Rows without a
+    language are not used.  An empty table gives a model without centroids.
     """
     known = docs.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).where(
         "text is not null and lang is not null"
@@ -129,22 +130,32 @@ def fit_language(docs: DataFrame, text_column: str = "text", language_column: st
         return LanguageModel(idf, np.zeros((0, SLOTS), np.float32), [], np.zeros(0))
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
         for batch in batches:
+            fresh = []
+            for i, text in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                if text not in seen:
+                    seen.add(text)
+                    fresh.append(i)
+            batch = batch.take(pa.array(fresh, pa.int64()))
             for at, counts in ngram_counts(batch.column(0)):
                 rows = [v.astype(np.float16).tobytes() for v in _vectors(counts, idf)]
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(at, len(rows)), pa.array(rows, pa.binary())], ["lang", "vector"])
-
-    # Every language keeps a share of the sample, however rare it is.
-    sizes = known.groupBy("lang").count()
-    languages = sizes.count()
-    keep = F.greatest(F.lit(SAMPLE_ROWS // languages), F.floor(F.lit(SAMPLE_ROWS) * F.col("count") / total))
+                own = [batch.column(k).slice(at, len(rows)) for k in (1, 2)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(rows, pa.binary())], ["lang", "key", "vector"])
+
+    # Every language keeps a share of the sample, however rare it is; copies of a text count once.
+    sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
+    distinct = sum(sizes.values())
+    shares = [(name, n, max(SAMPLE_ROWS // len(sizes), SAMPLE_ROWS * n // distinct) + _SPARE_ROWS) for name, n in sizes.items()]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, texts bigint, keep bigint")
     drawn = (
-        known.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-        .join(sizes, "lang")
-        .where(F.pmod(F.xxhash64("text"), F.col("count")) < keep)
-        .select("text", "lang")
+        known.withColumn("key", F.xxhash64("text"))
+        .join(F.broadcast(shares), "lang")
+        .where(F.pmod("key", "texts") < F.col("keep"))
+        .select("text", "lang", "key")
     )
-    sample = drawn.mapInArrow(vectorise, "lang string, vector binary").toArrow()
+    # Tasks may have drawn copies of the same text.
+    sample = drawn.mapInArrow(vectorise, "lang string, key bigint, vector binary").dropDuplicates(["lang", "key"]).toArrow()
     vectors = np.frombuffer(b"".join(sample.column("vector").to_pylist()), np.float16).reshape(-1, SLOTS)
     language = np.array(sample.column("lang").to_pylist())
     centroids, names, reach = [], [], []

@@ -27,6 +27,8 @@ PLACES = 128
 CHUNK = PLACES * STRIDE + WIDTH - STRIDE
 # Chunks convolved at once, to stay within the processor's cache.
 _TOGETHER = 64
+# Chunks whose gradients are held at once: some 100 MB.
+_LEARNED_TOGETHER = 4096
 
 EPOCHS, BATCH, RATE = 8, 32, 0.01
 
@@ -119,11 +121,15 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> QualityModel:
             # The maximum passes its gradient to the chunk that gave it, the mean to all.
             leads = answers == pooled[:, :FILTERS][text]
             grad = (leads * down[:, :FILTERS][text] + (down[:, FILTERS:] / count[:, None])[text]) * (answers > 0)
-            window = pieces[rows][np.arange(len(rows))[:, None, None], (place * STRIDE)[:, :, None] + np.arange(WIDTH)]
-            embedded = model.bytes_[window]
-            to_filters = np.einsum("cf,cfwe->wef", grad, embedded, optimize=True).reshape(-1, FILTERS)
-            spread = grad[:, :, None, None] * model.filters.T.reshape(FILTERS, WIDTH, CHANNELS)
-            to_bytes = np.stack([np.bincount(window.ravel(), spread[..., e].ravel(), minlength=256) for e in range(CHANNELS)], axis=1)
+            to_filters, to_bytes = np.zeros_like(model.filters), np.zeros((256, CHANNELS))
+            for first in range(0, len(rows), _LEARNED_TOGETHER):
+                some = slice(first, first + _LEARNED_TOGETHER)
+                held = pieces[rows[some]]
+                window = held[np.arange(len(held))[:, None, None], (place[some] * STRIDE)[:, :, None] + np.arange(WIDTH)]
+                embedded = model.bytes_[window]
+                to_filters += np.einsum("cf,cfwe->wef", grad[some], embedded, optimize=True).reshape(-1, FILTERS)
+                spread = grad[some][:, :, None, None] * model.filters.T.reshape(FILTERS, WIDTH, CHANNELS)
+                to_bytes += np.stack([np.bincount(window.ravel(), spread[..., e].ravel(), minlength=256) for e in range(CHANNELS)], axis=1)
             gradients = [to_bytes, to_filters, grad.sum(axis=0), pooled.T @ error + 1e-4 * model.top, np.array([error.sum()])]
             steps += 1
             rate = RATE * min(1, 2 * (1 - steps / (last + 1)))
