@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; one that had nothing else goes."""
     cut = line_dedup.remove_repeated_lines(docs)
-    cut = cut.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    cut = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("lines_removed") == 0, F.col("n_chars")).otherwise(F.char_length("text"))
         cut = cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))

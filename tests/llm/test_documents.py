@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tweetscope.llm import decontamination, line_dedup, ngram_join, packing, queries, token_counts
 from tweetscope.llm.set_links import link_sets
 
@@ -124,6 +125,12 @@ def test_repeated_lines_go_from_later_texts(spark):
     }
 
 
+def test_copies_with_blank_lines_leave_no_blank_document(spark):
+    rows = [(1, "one\n\ntwo\n\nthree"), (2, "one\n\ntwo\n\nthree"), (3, "one\n\n\ntwo\nthree\n\nown")]
+    kept = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id int, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (3, "\n\n\nown")]
+
+
 def test_contamination_matches_brute_force(spark, docs):
     texts = [t for t in made_up_texts() if t and 20 < len(t.split()) < 200]
     items = [" ".join(texts[0].split()[:20]), texts[1] + " and some more words", texts[2], "two words", "", None, texts[2]]
