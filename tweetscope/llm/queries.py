@@ -20,6 +20,7 @@ from tweetscope.llm import (
     packing,
     quality,
     samples,
+    source_divergence,
     token_counts,
     toxicity,
     vector_links,
@@ -127,3 +128,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return vector_links.link_similar_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each apart."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents", ["text", "lang", "source"]))
