@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tweetscope.llm import (
     decontamination,
     language_id,
+    language_model,
     line_dedup,
     ngram_join,
     packing,
@@ -133,3 +134,12 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far apart the sources of each language are, and the terms that set each apart."""
     return source_divergence.source_divergence(read_table(spark, tables_dir, "documents", ["text", "lang", "source"]))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, under a model that never saw fold 2 of 7."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    held_out = _is(_fold(7), 2)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    scored = language_model.score_language(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
