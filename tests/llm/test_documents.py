@@ -125,6 +125,13 @@ def test_repeated_lines_go_from_later_texts(spark):
     }
 
 
+def test_line_ends_and_blank_lines_of_other_systems(spark):
+    rows = [(1, "one\ntwo\nthree"), (2, "one\r\n\r\ntwo \r\n\t\r\nthree\r\nown\r\n"), (3, "\r\n\r\n\r\n\r\n"), (4, "\r\n\r\n\r\n\r\n")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    texts = {r.doc_id: (r.text, r.lines_removed) for r in found.collect()}
+    assert texts == {1: (rows[0][1], 0), 2: ("\r\n\t\r\nown\r\n", 3), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
 def test_copies_with_blank_lines_leave_no_blank_document(spark):
     rows = [(1, "one\n\ntwo\n\nthree"), (2, "one\n\ntwo\n\nthree"), (3, "one\n\n\ntwo\nthree\n\nown")]
     kept = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id int, text string"), "")
@@ -168,6 +175,16 @@ def test_packing_keeps_every_token_once(spark, docs):
         assert at == 4096 or at & (at - 1) == 0
 
 
+def test_token_ids_of_texts_with_all_kinds_of_blanks_and_controls():
+    tokenizer = queries.tokenizer_file("word_bpe_49k.json")
+    whole, rng = Tokenizer.from_str(tokenizer), random.Random(8)
+    signs = [*map(chr, range(0x21)), "\x7f", "\x85", "\xa0", "\u2028", "\u3000", "\ufeff", "a", "B", "é", "1", "'", ".", "日"]
+    texts = ["\x1c", " \x1f ", *("".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(20_000))]
+    found = packing.WordTokenizer(tokenizer).encode(pa.array(texts))
+    wanted = whole.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, ids, w in zip(texts, found, wanted) if ids.tolist() != w.ids] == []
+
+
 def test_balanced_sequences():
     lengths = np.array([3000] * 4 + [100] * 160 + [1000] * 4)
     pieces = packing.assign(lengths, 4096)

@@ -95,12 +95,13 @@ def test_members_of_large_packages():
         web_archive.stored_members(packed, len(packed.getvalue()))
 
 
-def test_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("list_rows", [vector_links.LIST_ROWS, 20])
+def test_vectors_match_brute_force(spark, list_rows):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
     rows = [(i, (centres[i % 40] + rng.normal(size=16) * 0.12).tolist(), i % 3) for i in range(400)]
     rows += [(400, rows[0][1], 0), (401, None, 1), (402, [0.0] * 16, 1), (403, [float("nan")] * 16, 1), (404, [None] * 16, 1), (405, rows[1][1], None), (406, [1.0], 1), (407, [], 1)]
-    found = {r.vec_id: r for r in vector_links.link_similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    found = {r.vec_id: r for r in vector_links.link_similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), list_rows=list_rows, border_share=1.0).collect()}
     usable = [(i, np.array(v) / np.linalg.norm(v), l) for i, v, l in rows if i <= 400]
     links, least = {i: 0 for i, _, _ in rows}, {i: i for i, _, _ in rows}
     pairs = [(a, b) for a, x, l in usable for b, y, m in usable if a < b and l == m and x @ y >= 0.93]
@@ -110,7 +111,6 @@ def test_vectors_match_brute_force(spark):
         for a, b in pairs:
             least[a] = least[b] = min(least[a], least[b])
     assert len(found) == len(rows) and len(pairs) > 100
-    assert sum(r.n_links for r in found.values()) >= 0.99 * sum(links.values())
-    assert np.mean([found[i].component_id == least[i] for i in least]) > 0.99
+    assert all(found[i].n_links == links[i] and found[i].component_id == least[i] for i in least)
     assert all(found[i].n_links == 0 and found[i].kept for i in range(401, 408))
     assert vector_links.link_similar_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")).count() == 0

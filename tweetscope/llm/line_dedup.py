@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
 
+# Characters that don't count at a line's ends; a line of nothing else is blank.
+_BLANK = " \t\v\f\r"
+
 
 def _once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns behind a generator, so that later lambdas can't evaluate them again per element."""
@@ -20,9 +23,13 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANK))
+
+
 def _inked(lines: Column) -> Column:
     """0-based positions of the lines that aren't blank."""
-    numbered = F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i))
+    numbered = F.transform(lines, lambda line, i: F.when(_bare(line) != "", i))
     return F.filter(numbered, lambda i: i.isNotNull())
 
 
@@ -42,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     keyed = docs.withColumn(key, F.xxhash64(F.col(id_column), F.col(text_column)))
 
     text_lines = F.split(F.col(text_column), "\n", -1)
-    trimmed = F.filter(F.transform(text_lines, F.trim), lambda line: line != "")
+    trimmed = F.filter(F.transform(text_lines, _bare), lambda line: line != "")
     hashed = _once(
         keyed.select(F.col(id_column).alias("id"), F.col(key).alias("key"), F.col(text_column)).where(
             F.col(text_column).contains("\n")

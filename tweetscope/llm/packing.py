@@ -39,7 +39,8 @@ _CLASS = np.full(256, 4, np.uint8)
 _CLASS[0x21:0x30] = _CLASS[0x3A:0x41] = _CLASS[0x5B:0x61] = _CLASS[0x7B:0x7F] = 2
 _CLASS[ord("A") : ord("Z") + 1] = _CLASS[ord("a") : ord("z") + 1] = 1
 _CLASS[ord("'")] = 3
-_CLASS[[0x20, *range(0x09, 0x0E)]] = 0
+_BLANK = bytes([0x20, *range(0x09, 0x0E)])
+_CLASS[list(_BLANK)] = 0
 
 # Words are encoded many at a time with this special token between them.
 _BETWEEN = "<|endoftext|>"
@@ -65,7 +66,7 @@ class WordTokenizer:
         self._lengths, self._firsts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _add(self, words: list[bytes]) -> None:
-        groups = [_BETWEEN.join(w.decode().strip() for w in words[i : i + 4096]) for i in range(0, len(words), 4096)]
+        groups = [_BETWEEN.join(w.strip(_BLANK).decode() for w in words[i : i + 4096]) for i in range(0, len(words), 4096)]
         parts = [self._tokenizer.encode(g, add_special_tokens=False).ids + [self._between] for g in groups]
         ids = np.concatenate([np.array(p, np.uint32) for p in parts])
         cuts = np.flatnonzero(ids == self._between)

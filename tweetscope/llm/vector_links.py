@@ -66,9 +66,10 @@ class Quantiser:
 
     def borders(self, units: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Distance of each vector to the border between its own list and every other."""
-        far = (self.coarse**2).sum(axis=1) - 2 * units @ self.coarse.T
-        apart = np.sqrt(np.maximum(((self.coarse[:, None] - self.coarse[None]) ** 2).sum(axis=2), 1e-12))
-        return (far - far[np.arange(len(own)), own][:, None]) / (2 * apart[own])
+        sizes = (self.coarse**2).sum(axis=1)
+        far = sizes - 2 * units @ self.coarse.T
+        apart = sizes[own][:, None] + sizes - 2 * self.coarse[own] @ self.coarse.T
+        return (far - far[np.arange(len(own)), own][:, None]) / (2 * np.sqrt(np.maximum(apart, 1e-12)))
 
     def encode(self, units: np.ndarray, lists: int) -> tuple[np.ndarray, np.ndarray]:
         """(code per subspace, distance between each vector and what its codes stand for)."""
@@ -120,6 +121,8 @@ def link_similar_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str = "label",
+    list_rows: int = LIST_ROWS,
+    border_share: float = BORDER_SHARE,
 ) -> DataFrame:
     """Each vector's number of links and the component it lies in.
 
@@ -128,7 +131,9 @@ def link_similar_vectors(
     smallest id that links reach) and `kept` (whether that is the row's own
     id), one row per input row.  Vectors that are null, empty or zero, or hold
     a null or a value that isn't finite, link with nothing, nor do vectors of
-    different lengths.  Rows that repeat an id count as vectors of their own.
+    different lengths.  `list_rows` vectors share a coarse list, about.  With a
+    `border_share` of 1, every list that can hold a linked vector is read; less
+    reads fewer lists and may miss a link.  Rows that repeat an id count as vectors of their own.
     An empty table gives an empty table.
     """
     spark = vectors.sparkSession
@@ -148,9 +153,9 @@ def link_similar_vectors(
 
     drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(total)) < SAMPLE_ROWS).limit(2 * SAMPLE_ROWS).select("vector").toArrow()
     sample = _units(_matrix(drawn.column(0).combine_chunks(), width))
-    lists = max(1, min(MOST_LISTS, total // LIST_ROWS, len(sample) // 8))
+    lists = max(1, min(MOST_LISTS, total // list_rows, len(sample) // 8))
     quantiser = Quantiser.fit(sample[np.lexsort(sample.T[:4])], lists)
-    reach = BORDER_SHARE * math.sqrt(2 - 2 * min_cosine)
+    reach = border_share * math.sqrt(2 - 2 * min_cosine)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
