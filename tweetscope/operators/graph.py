@@ -15,7 +15,7 @@ The driver only reads one or two numbers per round (the convergence test).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetscope.session import ensure_checkpoint_dir
@@ -266,3 +266,62 @@ def label_propagation(
     else:
         raise RuntimeError(f"communities did not settle within {max_rounds} rounds")
     return labels.withColumnRenamed("label", "community")
+
+
+def neighbours(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(a, b) for every two different nodes that an edge joins, in both directions, once each."""
+    return _both_ways(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")))
+
+
+def triangles(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, neighbours, triangles, clustering) of every node with a neighbour.
+
+    `triangles` counts the pairs of neighbours that are neighbours themselves,
+    `clustering` is their share of all such pairs, null for a single neighbour.
+    Each edge points to the end with more neighbours.  A node then points to at
+    most sqrt(2 m) others in a graph of m edges, so a hub adds no more pairs
+    than anyone else.
+    """
+    both = _checkpoint(spark, neighbours(edges, src, dst))
+    degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    ranked = both.join(degree, "a").join(degree.toDF("b", "m"), "b")
+    up = F.struct("m", "b") > F.struct(F.col("n").alias("m"), F.col("a").alias("b"))
+    pointing = _checkpoint(spark, ranked.where(up).select("a", "b", "m"))
+    other = pointing.select("a", F.col("b").alias("c"), F.col("m").alias("c_m"))
+    open_pairs = pointing.join(other, "a").where(F.struct("m", "b") < F.struct(F.col("c_m").alias("m"), F.col("c").alias("b")))
+    closing = pointing.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    closed = open_pairs.select("a", "b", "c").join(closing, ["b", "c"])
+    counts = closed.select(F.explode(F.array("a", "b", "c")).alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("triangles"))
+    found = degree.join(counts, "a", "left").fillna(0, ["triangles"])
+    pairs = F.col("n") * (F.col("n") - 1) / 2
+    return found.select(
+        F.col("a").alias("node"), F.col("n").alias("neighbours"), "triangles", F.when(pairs > 0, F.col("triangles") / pairs).alias("clustering")
+    )
+
+
+def core_numbers(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, neighbours, core) of every node with a neighbour.
+
+    A node's core number is the greatest k for which it lies in a set of nodes
+    that each have k neighbours inside the set.  It starts as the number of
+    neighbours; each round lowers it to the greatest h for which h neighbours
+    have at least h, until a round changes nothing.  A hub's neighbours are
+    counted by their number inside each task, so they never meet in one.
+    """
+    both = _checkpoint(spark, neighbours(edges, src, dst))
+    cores = _checkpoint(spark, both.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")))
+    total = None
+    while True:
+        now = cores.agg(F.sum("core")).first()[0]
+        if now == total:  # cores never grow, so an equal sum means no change
+            return cores.withColumnRenamed("a", "node")
+        total = now
+        levels = (
+            both.join(cores.select(F.col("a").alias("b"), F.col("core").alias("other")), "b")
+            .join(cores.select("a", "core"), "a")
+            .groupBy("a", F.least("core", "other").alias("level"))
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("level")))
+        lowered = levels.withColumn("h", F.least("level", at_least)).groupBy("a").agg(F.max("h").alias("core"))
+        cores = _checkpoint(spark, cores.drop("core").join(lowered, "a"))

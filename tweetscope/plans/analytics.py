@@ -6,16 +6,21 @@ DataFrame; see the operator modules for how each result is computed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.operators import accounts as acc
+from tweetscope.operators import active_accounts as active
 from tweetscope.operators import activity as act
 from tweetscope.operators import approx as apx
+from tweetscope.operators import bursts, search
 from tweetscope.operators import retweets as rt
 from tweetscope.operators import words as wd
 from tweetscope.operators.ingest import validate_records
 from tweetscope.plans.common import lines, retweets, snapshots, stored, tweets
+from tweetscope.session import run_folder
 from tweetscope.sources.tables import read_table
 
 # Activity over time
@@ -247,3 +252,32 @@ def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame
 def sample_tweets_by_language(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """About one tweet in a hundred, drawn independently within every language."""
     return apx.sample_by_key(tweets(spark, tables_dir), "line_id", 0.01, seed)
+
+
+# Bursts, search and ranges of days
+
+
+def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each hashtag was used far above its usual share of tweets."""
+    texts = stored(tweets(spark, tables_dir).select("timestamp_ms", "text"), "tweet_texts")
+    hourly = stored(bursts.tweets_per_hour(texts), "hourly_tweets")
+    return bursts.hashtag_bursts(hourly, stored(bursts.hashtags_per_hour(texts), "hourly_hashtags"))
+
+
+def tweet_search(spark: SparkSession, tables_dir: str, query: str = "#FestiVoz2026 #GranFinal", k: int = 10) -> DataFrame:
+    """Index the capture's original tweets, then find those that fit a query best.
+
+    For further searches call `search_tweets` on the index's folder.
+    """
+    folder = run_folder(spark, "search-index")
+    search.build_search_index(stored(original_tweets(spark, tables_dir).select("tweet_id", "text"), "originals"), folder)
+    return search.search_tweets(spark, folder, query, k)
+
+
+def active_accounts_between(
+    spark: SparkSession, tables_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
+    """Distinct accounts of every range of days, or of one, from a summary per day."""
+    root = run_folder(spark, "active-accounts")
+    active.add_active_accounts(spark, root, tweets(spark, tables_dir))
+    return active.active_accounts_between(spark, root, first_day, last_day)

@@ -46,3 +46,15 @@ def retweet_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.join(sizes, "community").select(
         F.col("node").alias("user_id"), F.col("community").alias("community_id"), "size"
     )
+
+
+def retweet_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, neighbours, triangles, clustering): how tightly knit an account's surroundings are."""
+    found = g.triangles(spark, edges(spark, tables_dir), src="user_id", dst="retweeted_user_id")
+    return found.withColumnRenamed("node", "user_id")
+
+
+def retweet_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, neighbours, core): how deep an account lies in the retweet graph."""
+    found = g.core_numbers(spark, edges(spark, tables_dir), src="user_id", dst="retweeted_user_id")
+    return found.withColumnRenamed("node", "user_id")
