@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tweetscope.functions.time import HOUR_MS
+from tweetscope.functions.time import HOUR_MS, ms_to_us
 
 NAME = "retweeted_user_name"
 
@@ -109,7 +109,7 @@ def profile_asof(tweets: DataFrame, snapshots: DataFrame) -> DataFrame:
     t = tweets.select(
         "line_id",
         "user_id",
-        (F.col("timestamp_ms") * 1000).alias("t_us"),
+        ms_to_us(F.col("timestamp_ms")).alias("t_us"),
         F.col("followers_count").alias("tweet_followers"),
     ).withColumn("bucket", F.floor(F.col("t_us") / F.lit(hour_us)))
     s = snapshots.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetscope.functions import text as tx
-from tweetscope.functions.time import timestamp_to_ms, utc_day, utc_hour
+from tweetscope.functions.time import lag_ms, utc_day, utc_hour
 from tweetscope.schema import STATUSES
 
 SESSION_GAP_MS = 1_800_000
@@ -105,7 +105,7 @@ def user_sessions(tweets: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 def late_arrivals(tweets: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Tweets that reached the collector more than `late_after_ms` after posting."""
-    lag = timestamp_to_ms(F.col("arrived_at")) - F.col("timestamp_ms")
+    lag = lag_ms(F.col("arrived_at"), F.col("timestamp_ms"))
     return tweets.select("line_id", "tweet_id", "file_name", lag.alias("lag_ms")).where(
         F.col("lag_ms") > late_after_ms
     )

@@ -112,6 +112,11 @@ def vocabulary_by_language(tweets: DataFrame) -> DataFrame:
     )
 
 
+def _listed(tweets: DataFrame, items: Column) -> DataFrame:
+    """The array `items` of every tweet, made once; a lambda would make it again for each element."""
+    return tweets.select(F.explode(F.array(items)).alias("items"))
+
+
 def _occurrences_with_tweets(tweets: DataFrame, items: Column, column: str) -> DataFrame:
     """(column, n, tweets): occurrences and tweets holding each item.
 
@@ -119,10 +124,10 @@ def _occurrences_with_tweets(tweets: DataFrame, items: Column, column: str) -> D
     the row, so the count of tweets needs no distinct aggregation.
     """
     folded = F.transform(
-        F.array_distinct(items),
-        lambda x: F.struct(x.alias("item"), F.size(F.filter(items, lambda y: y == x)).alias("k")),
+        F.array_distinct("items"),
+        lambda x: F.struct(x.alias("item"), F.size(F.filter("items", lambda y: y == x)).alias("k")),
     )
-    exploded = tweets.select(F.explode(folded).alias("e"))
+    exploded = _listed(tweets, items).select(F.explode(folded).alias("e"))
     return exploded.groupBy(F.col("e.item").alias(column)).agg(
         F.sum("e.k").cast("long").alias("n"), F.count(F.lit(1)).alias("tweets")
     )
@@ -155,7 +160,7 @@ def unordered_pairs(items: Column) -> Column:
 def hashtag_cooccurrence(tweets: DataFrame) -> DataFrame:
     """(tag_a, tag_b, tweets): tweets holding both hashtags, tag_a < tag_b."""
     tags = F.sort_array(F.array_distinct(tx.hashtags(F.col("text"))))
-    pairs = tweets.select(F.explode(unordered_pairs(tags)).alias("p"))
+    pairs = _listed(tweets, tags).select(F.explode(unordered_pairs(F.col("items"))).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("tweets")
     )
@@ -231,9 +236,10 @@ def adjacent_word_counts(tweets: DataFrame) -> DataFrame:
     Each non-empty token is exploded with its successor.  Level 0 has one row
     per pair (b is null for last words), 1 one per word, 3 the totals.
     """
-    words = tx.nonempty_tokens(F.col("text"))
-    nexts = F.transform(words, lambda _, i: F.get(words, i + 1))
-    exploded = tweets.select(F.explode(F.arrays_zip(words.alias("w"), nexts.alias("nx"))).alias("t"))
+    # The second array starts one word later, so its last entry is missing.
+    nexts = F.slice("items", 2, F.greatest(F.size("items"), F.lit(1)))
+    pairs = F.arrays_zip(F.col("items").alias("w"), nexts.alias("nx"))
+    exploded = _listed(tweets, tx.nonempty_tokens(F.col("text"))).select(F.explode(pairs).alias("t"))
     flat = exploded.select(F.col("t.w").alias("a"), F.col("t.nx").alias("b"))
     return flat.rollup("a", "b").agg(
         F.count(F.lit(1)).alias("c"),

@@ -17,10 +17,11 @@ from tweetscope.operators import activity as act
 from tweetscope.operators import approx as apx
 from tweetscope.operators import bursts, search
 from tweetscope.operators import retweets as rt
+from tweetscope.operators import similar_texts as alike
 from tweetscope.operators import words as wd
 from tweetscope.operators.ingest import validate_records
 from tweetscope.plans.common import lines, retweets, snapshots, stored, tweets
-from tweetscope.session import run_folder
+from tweetscope.session import ensure_checkpoint_dir, run_folder
 from tweetscope.sources.tables import read_table
 
 # Activity over time
@@ -281,3 +282,10 @@ def active_accounts_between(
     root = run_folder(spark, "active-accounts")
     active.add_active_accounts(spark, root, tweets(spark, tables_dir))
     return active.active_accounts_between(spark, root, first_day, last_day)
+
+
+def similar_text_campaigns(spark: SparkSession, tables_dir: str, min_accounts: int = 3) -> DataFrame:
+    """Nearly identical original texts that several accounts posted."""
+    ensure_checkpoint_dir(spark)
+    posts = stored(alike.compared_posts(tweets(spark, tables_dir)), "compared_posts")
+    return alike.similar_text_campaigns(spark, posts, min_accounts)

@@ -33,11 +33,13 @@ def most_retweeted_job(
     return table
 
 
-def most_retweeted(spark: SparkSession, tables_dir: str, k: int = 10, output_folder: str | None = None) -> DataFrame:
+def most_retweeted(
+    spark: SparkSession, tables_dir: str, k: int = 10, output_folder: str | None = None, on_error: str = "drop"
+) -> DataFrame:
     """(n, retweeted_user_name, retweeted_text), written as text records too."""
     folder = output_folder or run_folder(spark, "most-retweeted")
     lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/tweet_lines.parquet")
-    return most_retweeted_job(lines, folder, k=k, on_error="drop")
+    return most_retweeted_job(lines, folder, k=k, on_error=on_error)
 
 
 def count_retweets_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,20 +4,26 @@ The record formats are plain text tuples: `(n,word)` for word counts and
 `(n,(name,text))` for top tweets, printed without spaces or escaping (so a
 text holding a line feed spans several lines of the file).
 
-`single_file=True` writes one part file in rank order: the result is moved
-to one task and sorted there, which suits result tables (a vocabulary, a
-top list).  With `single_file=False` the output is range-partitioned by the
-same order, each task writes one sorted part, and part files concatenate in
-rank order; use it when the result itself is large.
+Records are range-partitioned by their order, and each task writes one sorted
+part, so part files concatenate in rank order.  With `single_file=True`, one
+more task appends the parts to one file; it sorts nothing and holds a few
+thousand records at a time.
 
 Every sink refuses to write into an existing folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tweetscope.session import run_folder
+
 
 def sink_normalised_text(texts: DataFrame, folder: str) -> None:
     """Write every normalised text, unordered, one record per tweet, in parallel part files."""
@@ -27,12 +33,28 @@ def sink_normalised_text(texts: DataFrame, folder: str) -> None:
 def _write_ranked(
     ranked: DataFrame, line: Column, order: list[Column], folder: str, single_file: bool
 ) -> None:
-    out = ranked.select(line.alias("value"), *ranked.columns)
+    out = ranked.select(line.alias("value"), *ranked.columns).orderBy(*order).select("value")
     if single_file:
-        out = out.repartition(1).sortWithinPartitions(*order)
-    else:
-        out = out.orderBy(*order)
-    out.select("value").write.mode("errorifexists").text(folder)
+        out = _appended(out)
+    out.write.mode("errorifexists").text(folder)
+
+
+def _appended(ordered: DataFrame) -> DataFrame:
+    """The lines of an ordered table in one partition, in their order."""
+    spark = ordered.sparkSession
+    parts = run_folder(spark, "ordered-lines")
+    ordered.write.parquet(parts)
+    # Part files are numbered in the table's order.
+    files = sorted(spark.read.schema(ordered.schema).parquet(parts).inputFiles(), key=lambda uri: uri.rsplit("/", 1)[1])
+
+    def append(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in files:
+            store, name = fs.FileSystem.from_uri(uri)
+            with store.open_input_file(name) as file:
+                for batch in pq.ParquetFile(file).iter_batches(batch_size=8192):
+                    yield batch
+
+    return spark.range(1).repartition(1).mapInArrow(append, "value string")
 
 
 def sink_word_counts(
