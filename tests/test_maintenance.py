@@ -8,11 +8,13 @@ import datetime as dt
 import json
 import os
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_multiset, rows_of, tweet_table
+from tweetscope.operators import tables
 from tweetscope.operators import upserts as up
 from tweetscope.operators.tables import commit, read_part
 from tweetscope.plans import maintenance as mt
@@ -196,3 +198,11 @@ def test_deleted_tweets_leave_the_stored_table(spark, scratch):
     commit(spark, root, replace={"tweets": tweets})
     mt.delete_tweets_run(spark, root, spark.createDataFrame([(7,), (9,)], "tweet_id long"))
     assert [r.tweet_id for r in mt.read_tweets(spark, root).collect()] == [8]
+
+
+def test_commits_keep_their_order_when_the_clock_is_set_back(spark, scratch, monkeypatch):
+    root, now = f"{scratch}/clock-{uuid.uuid4().hex}", 2_000_000_000.0
+    for value in (1, 2, 3):
+        monkeypatch.setattr(tables, "time", SimpleNamespace(time=lambda value=value: now - 1000 * value))
+        commit(spark, root, replace={"rows": spark.range(value, value + 1)})
+        assert [r.id for r in read_part(spark, root, "rows", "id long").collect()] == [value]

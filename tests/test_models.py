@@ -62,6 +62,12 @@ def test_topics_cover_every_tweet_with_words(spark, small_tables_dir):
     assert all(len(t.terms) == 10 for t in topics)
 
 
+def test_both_topic_jobs_number_topics_alike(spark, small_tables_dir):
+    sizes = {t.topic: t.tweets for t in jobs.topic_clusters(spark, small_tables_dir).collect()}
+    found = jobs.topic_assignments(spark, small_tables_dir).where("topic is not null").groupBy("topic").count().collect()
+    assert {r["topic"]: r["count"] for r in found} == {topic: n for topic, n in sizes.items() if n}
+
+
 def test_tweets_of_the_same_words_share_a_topic(spark):
     # Made-up tweets: two subjects, each in its own words, and one without words.
     day = 1778630400000

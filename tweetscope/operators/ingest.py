@@ -88,18 +88,6 @@ def _malformed(value: Column, j: Column) -> Column:
     return j.isNull() | broken | trailing_text | F.coalesce(elements != 1, F.lit(True))
 
 
-def cast_json_fields(j: Column) -> dict[str, Column]:
-    """Typed values of the six integer leaves (integers, or strings of one)."""
-    return {
-        "tweet_id": strict_long(j["id"]),
-        "timestamp_ms": strict_long(j["timestamp_ms"]),
-        "user_id": strict_long(j["user"]["id"]),
-        "followers_count": strict_long(j["user"]["followers_count"]),
-        "raw_retweeted_tweet_id": strict_long(j["retweeted_status"]["id"]),
-        "raw_retweeted_user_id": strict_long(j["retweeted_status"]["user"]["id"]),
-    }
-
-
 def clean_language(lang: Column) -> Column:
     """The language code with each line feed replaced by a space; no trimming."""
     return F.translate(lang, "\n", " ")
@@ -218,18 +206,6 @@ def ingest_tweets(
     return _keep_ok(classified, on_error).select(*keep, *TWEET_COLUMNS)
 
 
-def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into (tweets, quarantine) in drop mode.
-
-    The quarantine holds every malformed or incomplete line with its status
-    and unchanged value; blank and no_id lines go nowhere.
-    """
-    classified = validate_records(lines)
-    tweets = classified.where(F.col("status") == OK)
-    bad = classified.where(F.col("status").isin(*FAILING_STATUSES))
-    return tweets, bad
-
-
 def filter_valid_tweets(classified: DataFrame) -> DataFrame:
     """Drop lines without a usable top-level id, such as stream notices."""
     return classified.where(F.col("status") != NO_ID)

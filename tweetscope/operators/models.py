@@ -7,8 +7,10 @@ on executors; the only things that reach the driver are model parameters
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -22,11 +24,13 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetscope.functions import text as tx
 from tweetscope.functions.time import utc_day
+from tweetscope.operators.tables import commit, read_part
+from tweetscope.session import ensure_checkpoint_dir
 
 # Language codes the language model tells apart.
 LANGUAGE_LABELS = ["es", "en", "ca", "fr", "pt", "it", "de", "nl", "tr", "ja", "ru", "el", "eu"]
@@ -223,13 +227,38 @@ def fit_topics(tweets: DataFrame, k: int = TOPICS, slots: int = TOPIC_SLOTS, see
 
     Words are hashed into `slots`, which bounds the model's size.
     """
-    tf = _word_slots(tweets, slots).where(F.size("words") > 0).select("tf")
+    ensure_checkpoint_dir(tweets.sparkSession)
+    # Every round of the fit reads the counts again, so the words are split before.
+    tf = _word_slots(tweets, slots).where(F.size("words") > 0).select("tf").checkpoint()
     if tf.isEmpty():
         return None
     lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="tf", optimizer="online", subsamplingRate=1.0)
     return lda.fit(tf)
 
 
+def shared_topics(spark: SparkSession, root: str, tweets: DataFrame, k: int = TOPICS) -> LDAModel | None:
+    """The topics of these tweets, fitted once and kept under `root`.
+
+    Every later call with the same tweets and `k` loads the same model, so topic
+    numbers agree between results.  `tweets` is read more than once, so pass a
+    stored table.
+    """
+    count, combined = tweets.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("line_id", "text"))).first()
+    key = f"{k}-{count}-{combined}"
+
+    def kept() -> str | None:
+        return read_part(spark, root, "models", "key string, folder string").where(F.col("key") == key).agg(F.min("folder")).first()[0]
+
+    if kept() is None:
+        model = fit_topics(tweets, k)
+        if model is None:
+            return None
+        folder = f"{root}/model-{uuid.uuid4().hex}"
+        model.save(folder)
+        commit(spark, root, append={"models": spark.createDataFrame([(key, folder)], "key string, folder string")})
+    return LocalLDAModel.load(kept())
+
+
 def assign_topics(tweets: DataFrame, model: LDAModel | None) -> DataFrame:
     """(line_id, user_id, day, topic, probability): each tweet's most probable topic.
 

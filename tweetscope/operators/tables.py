@@ -84,7 +84,10 @@ def commit(
     folder = f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
     for name, df in {**replace, **append}.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    row = [(int(time.time() * 1000), folder, sorted(replace), sorted(append))]
+    # Later than all commits before it, even if the clock was set back since.
+    log = _commits(spark, root)
+    last = log.agg(F.max("committed_ms")).first()[0] if log is not None else None
+    row = [(max(int(time.time() * 1000), (last or 0) + 1), folder, sorted(replace), sorted(append))]
     spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/_commits"
     )

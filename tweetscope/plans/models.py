@@ -3,12 +3,14 @@ topics and word vectors."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.operators import models as m
 from tweetscope.operators.tables import keep_last
 from tweetscope.plans.common import snapshots, stored, tweets
+from tweetscope.session import shared_folder
 
 
 def language_identification_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,16 +42,21 @@ def _worded_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(tweets(spark, tables_dir).select("line_id", "user_id", "timestamp_ms", "text"), "tweet_texts")
 
 
+def _topics(spark: SparkSession, captured: DataFrame, k: int) -> LDAModel | None:
+    """Both topic jobs share one model of a capture, kept in the shared folder."""
+    return m.shared_topics(spark, f"{shared_folder(spark)}/topic-models", captured, k)
+
+
 def topic_clusters(spark: SparkSession, tables_dir: str, k: int = m.TOPICS) -> DataFrame:
     """(topic, tweets, terms): what the capture's tweets talk about."""
     captured = _worded_tweets(spark, tables_dir)
-    return m.topic_clusters(captured, m.fit_topics(captured, k))
+    return m.topic_clusters(captured, _topics(spark, captured, k))
 
 
 def topic_assignments(spark: SparkSession, tables_dir: str, k: int = m.TOPICS) -> DataFrame:
-    """(line_id, user_id, day, topic, probability): every tweet's most probable topic."""
+    """(line_id, user_id, day, topic, probability): every tweet's most probable one of `topic_clusters`."""
     captured = _worded_tweets(spark, tables_dir)
-    return m.assign_topics(captured, m.fit_topics(captured, k))
+    return m.assign_topics(captured, _topics(spark, captured, k))
 
 
 def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
