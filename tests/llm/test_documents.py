@@ -88,6 +88,50 @@ def test_copies_of_a_text_that_stands_for_others_in_another_partition(spark):
         assert len({component[i] for part in rows for i, t in part if t.startswith(passage)}) == 1
 
 
+def template_texts(count, own, seed=1):
+    """Made-up pages: one shared passage and `own` words of their own; every 50th page has a near copy."""
+    rng = random.Random(seed)
+    shared = [f"shared{i}" for i in range(200)]
+    texts = []
+    for i in range(count):
+        words = [f"own{rng.randrange(10**9)}" for _ in range(own)]
+        texts.append(" ".join(shared + words))
+        if i % 50 == 0:
+            texts.append(" ".join(shared + words[:-1] + ["changed"]))
+    return texts
+
+
+def test_pages_of_one_template_are_compared_in_step_with_their_number(spark, monkeypatch):
+    compared = []
+    linked = ngram_join._linked
+
+    def counted(texts, placed, percent, size):
+        compared[-1] += placed.count()
+        return linked(texts, placed, percent, size)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    for count in (200, 400):
+        compared.append(0)
+        texts = template_texts(count, own=50)
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+        found = {r.doc_id: r.component_id for r in ngram_join.link_similar_texts(table, group_shingles=5000).collect()}
+        sets = [shingles(t) for t in texts]
+        pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+        assert len(pairs) == count // 50
+        assert found == components(range(len(texts)), pairs)
+    assert compared[1] < 2.5 * compared[0]
+
+
+def test_pages_linked_over_the_bare_template(spark):
+    texts = [t for own in (30, 45, 66) for t in template_texts(60, own, seed=own)]
+    texts.append(" ".join(f"shared{i}" for i in range(200)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in ngram_join.link_similar_texts(table, group_shingles=2000).collect()}
+    sets = [shingles(t) for t in texts]
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert found == components(range(len(texts)), pairs)
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
@@ -95,6 +139,19 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(a for a, b in linked.items() if a is not None and a == b)
 
 
+def test_lists_of_a_set_meet_those_of_every_similar_set():
+    rng = np.random.default_rng(4)
+    draw = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)
+    for _ in range(300):
+        template = np.unique(draw(int(rng.integers(20, 200))))
+        a, b = (np.unique(np.concatenate([template, draw(int(rng.integers(0, 60)))])) for _ in range(2))
+        similar = 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))
+        (own_a, opened_a, read_a), (own_b, opened_b, read_b) = (ngram_join._own_tokens(s, template, 75) for s in (a, b))
+        read = np.intersect1d(np.union1d(opened_a, read_a), np.union1d(opened_b, read_b))
+        meet = len(np.intersect1d(own_a, own_b)) or len(np.intersect1d(read, np.union1d(opened_a, opened_b)))
+        assert meet or not similar
+
+
 def test_sets_link_as_brute_force_says():
     rng = np.random.default_rng(1)
     for _ in range(30):

@@ -11,6 +11,10 @@
    is left falls into small groups, within which whole sets are compared.
    A group beyond `GROUP_SHINGLES` is split into blocks that share some of
    their sets; sets that this leaves apart are then compared with every block.
+4. Texts made from one template fall into one group though none may be linked.
+   Where many sets of a group stay apart, they are first listed anew, what many
+   of the group share last: two sets then only meet where their own parts do,
+   or where their sizes and the template's share let them be linked.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetscope.llm.set_links import link_sets, needed, prefix_length
@@ -33,6 +37,8 @@ PERCENT = 75
 _COUNT_BITS = 20
 _PARTS = 64
 
+_POSTING = pa.schema([("token", pa.int64()), ("node", pa.int64()), ("n", pa.int32()), ("tied_to", pa.int64())])
+
 # Postings of a task that are thinned at once.
 _POSTINGS = 1 << 20
 # Beyond this many sets, the sets of a list are tied to one of them.
@@ -46,6 +52,10 @@ GROUP_SHINGLES = 1 << 20
 _WANTED_BITS = 24
 # Sets that all blocks of a split group have in common, about.
 _SHARED_SETS = 16
+# A shingle is frequent in a group if one in so many of its sets holds it.
+_FREQUENT_SHARE = 32
+# Frequent shingles are listed by size class; each class is larger by this factor.
+_CLASS_STEP = 1.02
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -146,6 +156,13 @@ def _thin(token: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _thin_sets(held: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+    """The thinned postings of some sets, given as (tokens, node, size)."""
+    lengths = [len(tokens) for tokens, _, _ in held]
+    node, n = (np.repeat(np.array([h[k] for h in held], np.int64), lengths) for k in (1, 2))
+    return _thin(np.concatenate([h[0] for h in held]).view(np.int64), node, n)
+
+
 def _postings(texts: DataFrame, levels: np.ndarray, percent: int, size: int) -> DataFrame:
     """Every set under the first of its shingles, rare ones first."""
 
@@ -153,11 +170,6 @@ def _postings(texts: DataFrame, levels: np.ndarray, percent: int, size: int) ->
         held: list[tuple[np.ndarray, int, int]] = []
         count = 0
 
-        def thinned() -> pa.RecordBatch:
-            lengths = [len(tokens) for tokens, _, _ in held]
-            node, n = (np.repeat(np.array([h[k] for h in held], np.int64), lengths) for k in (1, 2))
-            return _thin(np.concatenate([h[0] for h in held]).view(np.int64), node, n)
-
         for batch in batches:
             for _, shingles in batch_sets(batch.column(0), size):
                 if not len(shingles):
@@ -170,11 +182,11 @@ def _postings(texts: DataFrame, levels: np.ndarray, percent: int, size: int) ->
                 held.append((tokens, _fingerprint(shingles), len(shingles)))
                 count += most
                 if count >= _POSTINGS:
-                    yield thinned()
+                    yield _thin_sets(held)
                     held.clear()
                     count = 0
         if held:
-            yield thinned()
+            yield _thin_sets(held)
 
     return texts.select("text").mapInArrow(run, "token bigint, node bigint, n int, tied_to bigint")
 
@@ -364,9 +376,8 @@ def _parts_of_groups(texts: DataFrame, groups: DataFrame, percent: int, size: in
     spark = texts.sparkSession
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"), F.ceil(F.sum("n") / most).cast("int").alias("blocks"))
     sized = groups.join(sizes.where("nodes > 1"), "component")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     shared = F.pmod(F.xxhash64("node", F.lit("shared")), F.greatest(F.lit(1), F.floor(F.col("nodes") / _SHARED_SETS))) == 0
-    blocks = F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    blocks = F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block()))
     placed = sized.select("id", "node", F.col("node").alias("label"), "component", F.explode(blocks).alias("block"))
     links = _stored(_linked(texts, placed.withColumn("group", F.struct("component", "block")), percent, size))
 
@@ -374,19 +385,151 @@ def _parts_of_groups(texts: DataFrame, groups: DataFrame, percent: int, size: in
     if split.isEmpty():
         # Each group was compared as a whole, so its edges lead straight to one node of each part.
         return links.select(F.col("src").alias("node"), F.col("dst").alias("part"))
-    # Sets of a split group that don't yet belong to its largest part meet every block.
     parts = connected_components(spark, links).select("node", F.col("component").alias("part"))
-    split = _stored(split.join(parts, "node", "left").withColumn("label", F.coalesce("part", "node")).drop("part"))
+    split = split.join(parts, "node", "left").select("id", "node", "n", "component", "blocks", F.coalesce("part", "node").alias("label"))
+    split = _listed_anew(texts, _stored(split), percent, size, most)
+    more = _linked(texts, _every_block(split, most), percent, size)
+    return connected_components(spark, links.unionByName(more)).withColumnRenamed("component", "part")
+
+
+def _apart(split: DataFrame, most: int) -> DataFrame:
+    """The sets outside the largest part of their group, and in how many blocks they ask."""
     counts = split.groupBy("component", "label").agg(F.count(F.lit(1)).alias("c"))
     largest = counts.groupBy("component").agg(F.max_by("label", F.struct("c", "label")).alias("largest"))
     apart = split.join(largest, "component").where("label != largest").drop("largest")
-    queries = apart.groupBy("component").agg(F.ceil(F.sum("n") / most).cast("int").alias("query_blocks"))
+    return apart.join(apart.groupBy("component").agg(F.ceil(F.sum("n") / most).cast("int").alias("query_blocks")), "component")
+
+
+def _every_block(split: DataFrame, most: int) -> DataFrame:
+    """Groups in which the sets apart from the largest part of theirs meet all others."""
+    asking = _apart(split, most)
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     query_block = F.pmod(F.xxhash64("node", F.lit("query")), F.col("query_blocks")).cast("int")
-    asked = apart.join(queries, "component").select("id", "node", "label", "component", every, query_block.alias("query_block"))
-    answering = split.join(queries, "component").select(
-        "id", "node", "label", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("query_block")
+    asked = asking.select("id", "node", "label", "component", every, query_block.alias("query_block"))
+    every_query = F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("query_block")
+    answering = split.join(asking.select("component", "query_blocks").distinct(), "component").select(
+        "id", "node", "label", "component", _block().alias("block"), every_query
     )
     placed = asked.unionByName(answering).distinct()
-    more = _linked(texts, placed.withColumn("group", F.struct("component", "block", "query_block")), percent, size)
-    return connected_components(spark, links.unionByName(more)).withColumnRenamed("component", "part")
+    return placed.withColumn("group", F.struct("component", "block", "query_block"))
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+
+
+def _listed_anew(texts: DataFrame, split: DataFrame, percent: int, size: int, most: int) -> DataFrame:
+    """`split` with smaller groups where more sets are apart than one block holds.
+
+    Repeats as long as it at least halves the sets in such groups.  Sets that
+    can't be linked to any other are left out.
+    """
+    before = None
+    while True:
+        wide = _apart(split, most).where("query_blocks > 1").select("component").distinct()
+        marked = _stored(split.join(wide.withColumn("wide", F.lit(True)), "component", "left"))
+        left = marked.where("wide").count()
+        if not left or (before is not None and 2 * left > before):
+            return marked.drop("wide")
+        before = left
+        members = marked.where("wide").drop("wide")
+        met = _meetings(_own_postings(texts, members, percent, size))
+        fits = (F.col("shared") >= _TIED) | (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+        finer = connected_components(texts.sparkSession, met.where(fits).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        members = members.drop("component", "blocks").join(finer, "node")
+        blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / most).cast("int").alias("blocks"))
+        split = _stored(marked.where("wide is null").drop("wide").unionByName(members.join(blocks, "component")))
+
+
+def _size_class(n: int) -> int:
+    return int(np.log(n) / np.log(_CLASS_STEP))
+
+
+def _own_tokens(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lists of a set, its group's frequent shingles last: own ones, those it opens, those it reads.
+
+    Similar sets share a list: the first shingle that both hold, in that order.
+    A frequent one counts once for every class of sizes that a similar set can
+    have, as far as enough shingles follow it for sets of these two sizes.  The
+    smaller set opens such a list; where none does, the larger ones needn't meet.
+    """
+    n = len(shingles)
+    often = np.isin(shingles, frequent, assume_unique=True)
+    own, common = shingles[~often], shingles[often]
+    opened, read = [own[:0]], [own[:0]]
+    mine = _size_class(n)
+    for other in range(_size_class(-(-percent * n // 100)), _size_class(100 * n // percent) + 1):
+        least = max(int(_CLASS_STEP**other) - 1, 1)
+        reach = n - needed(n, least, percent) + 1 - len(own)
+        if reach > 0:
+            classes = np.array([min(mine, other) << 32 | max(mine, other)], np.uint64)
+            (opened if other >= mine else read).append(mix(common[:reach] ^ mix(classes)))
+    return own[: prefix_length(n, percent)], np.concatenate(opened), np.concatenate(read)
+
+
+def _hashes(column: pa.ChunkedArray) -> np.ndarray:
+    """The distinct hashes in a column of packed ones."""
+    return np.unique(np.frombuffer(b"".join(v for v in column.to_pylist() if v), np.uint64))
+
+
+def _in_blocks(texts: DataFrame, members: DataFrame, tables: DataFrame, size: int, run, schema: str) -> DataFrame:
+    """`run` on each block's [(node, shingles)], its group's key and the group's `tables` of packed hashes."""
+    names = [c for c in tables.columns if c != "component"]
+
+    def block(group: pa.Table) -> pa.Table:
+        given = [_hashes(group.column(c)) for c in names]
+        group = group.filter(group.column("node").is_valid())
+        nodes, at, sets = group.column("node").to_pylist(), 0, []
+        for chunk in group.column("text").chunks:
+            found = ((nodes[at + i], shingles) for i, shingles in batch_sets(chunk, size) if len(shingles))
+            sets += [(node, shingles) for node, shingles in found if _fingerprint(shingles) == node]
+            at += len(chunk)
+        return run(sets, group.column("component").slice(0, 1), *given)
+
+    dealt = members.select("id", "node", "component", _block().alias("block"))
+    nothing = [F.lit(None).cast("binary").alias(c) for c in names]
+    rows = texts.join(dealt, "id").select("component", "block", "node", "text", *nothing)
+    given = dealt.select("component", "block").distinct().join(tables, "component")
+    given = given.select("component", "block", F.lit(None).cast("bigint").alias("node"), F.lit(None).cast("string").alias("text"), *names)
+    return rows.unionByName(given).groupBy("component", "block").applyInArrow(block, schema)
+
+
+def _own_postings(texts: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
+    """Postings of the sets of each group, thinned in blocks.
+
+    Which shingles are frequent is taken from one block of the group; it only
+    sets the order, in which all sets of the group agree.
+    """
+
+    def count(sets, component: pa.ChunkedArray) -> pa.Table:
+        shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for _, s in sets)]), return_counts=True)
+        frequent = shingles[(counts > 1) & (counts * _FREQUENT_SHARE >= len(sets))]
+        return pa.table({"component": component, "frequent": pa.array([frequent.tobytes()] * len(component), pa.binary())})
+
+    def open_lists(sets, component: pa.ChunkedArray, frequent: np.ndarray) -> pa.Table:
+        opened = [_own_tokens(shingles, frequent, percent)[1] for _, shingles in sets]
+        packed = np.unique(np.concatenate([np.zeros(0, np.uint64), *opened])).tobytes()
+        return pa.table({"component": component, "opened": pa.array([packed] * len(component), pa.binary())})
+
+    def post(sets, component: pa.ChunkedArray, frequent: np.ndarray, opened: np.ndarray) -> pa.Table:
+        if not sets:
+            return _POSTING.empty_table()
+        # Sets of different groups aren't linked, so they shall not meet.
+        salt = mix(component.to_numpy().view(np.uint64))
+        held = []
+        for node, shingles in sets:
+            own, mine, read = _own_tokens(shingles, frequent, percent)
+            held.append((np.concatenate([own, mine, read[np.isin(read, opened)]]) ^ salt, node, len(shingles)))
+        return pa.Table.from_batches([_thin_sets(held)]).cast(_POSTING)
+
+    groups = members.select("component").distinct()
+    first = members.where(_block() == 0)
+    frequent = _in_blocks(texts, first, groups, size, count, "component bigint, frequent binary")
+    tables = _stored(groups.join(frequent, "component", "left"))
+    opened = _in_blocks(texts, members, tables, size, open_lists, "component bigint, opened binary")
+    merged = opened.groupBy("component").applyInArrow(
+        lambda g: pa.table({"component": g.column("component").slice(0, 1), "opened": [_hashes(g.column("opened")).tobytes()]}),
+        "component bigint, opened binary",
+    )
+    tables = tables.join(merged, "component")
+    return _in_blocks(texts, members, tables, size, post, "token bigint, node bigint, n int, tied_to bigint")

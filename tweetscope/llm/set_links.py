@@ -1,11 +1,11 @@
 """Link the similar sets of one group without comparing all of its pairs.
 
 Sets are indexed by the rarest part of their elements: two sets similar
-enough always share one of those.  A set reads its index lists only between
-the positions of sets of fitting size.  Answers are reused: once a set links
-to another, everything already linked to that one is settled, and what the
-other set is known not to reach is ruled out through the difference of the
-two, without reading it again.
+enough always share one of those.  Lists are in order of size, and a set reads
+only the section of sets that can fit.  Answers are reused: once a set links
+to another, everything already linked to that one is settled.  Where a set
+must be counted against all others, its overlaps are derived from those of a
+highly similar set: |x & z| = |y & z| + |(x - y) & z| - |(y - x) & z|.
 """
 
 from __future__ import annotations
@@ -26,8 +26,15 @@ def prefix_length(n, percent: int):
     return n - -(-percent * n // 100) + 1
 
 
+def index_length(n, percent: int):
+    """As `prefix_length`, for similar sets that are no smaller: those share more."""
+    return n - needed(n, n, percent) + 1
+
+
 # Sets compared one by one, best first, before the index answers for all that are left.
 _ONE_BY_ONE = 6
+# Sets whose overlaps with all others are held, for similar sets to derive theirs from.
+_ANSWERS = 16
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -37,11 +44,11 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[place] == a).sum())
 
 
-def _listed(members: np.ndarray, first: np.ndarray, elements: np.ndarray) -> np.ndarray:
-    """The sets in the index lists of some elements, one list after another."""
-    length = first[elements + 1] - first[elements]
+def _sections(members: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The sets between two positions of each of some index lists, one list after another."""
+    length = np.maximum(high - low, 0)
     steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    return members[np.repeat(first[elements], length) + steps]
+    return members[np.repeat(low, length) + steps]
 
 
 def link_sets(sets: list[np.ndarray], percent: int, labels: np.ndarray | None = None) -> np.ndarray:
@@ -59,23 +66,44 @@ def link_sets(sets: list[np.ndarray], percent: int, labels: np.ndarray | None =
     distinct, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rarest = np.lexsort((element, count[element], owner))
     rank = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    listed = rarest[rank < prefix_length(sizes, percent)[owner]]
-    bounds = np.searchsorted(owner[listed], np.arange(len(sets) + 1))
-    prefix = element[listed]
-    # Index lists, one after another, each in order of set size.
-    index = np.argsort(prefix, kind="stable")
-    members = owner[listed][index]
-    first = np.searchsorted(prefix[index], np.arange(len(distinct) + 1))
+    asked = rarest[rank < prefix_length(sizes, percent)[owner]]
+    bounds = np.searchsorted(owner[asked], np.arange(len(sets) + 1))
+    prefix = element[asked]
+    # Index lists, one after another, each in order of set size.  Only larger sets read them.
+    listed = rarest[rank < index_length(sizes, percent)[owner]]
+    places = np.sort(element[listed] * len(sets) + owner[listed])
+    members = places % len(sets)
 
     everywhere = owner[np.argsort(element, kind="stable")]
     whole = np.searchsorted(np.sort(element), np.arange(len(distinct) + 1))
     ends = np.cumsum(sizes)
+    elements = lambda x: element[ends[x] - sizes[x] : ends[x]]
+    answers: dict[int, np.ndarray] = {}
+
+    def holders(some: np.ndarray) -> np.ndarray:
+        """How many of some elements each set holds."""
+        return np.bincount(_sections(everywhere, whole[some], whole[some + 1]), minlength=len(sets))
+
+    def overlaps(x: int) -> np.ndarray:
+        """The common elements of x and every set."""
+        like = max((y for y in answers if y in known[x]), key=lambda y: 2 * known[x][y] - sizes[y], default=None)
+        if like is None or sizes[like] >= 2 * known[x][like]:
+            result = holders(elements(x))
+        else:
+            more = np.setdiff1d(elements(x), elements(like), assume_unique=True)
+            less = np.setdiff1d(elements(like), elements(x), assume_unique=True)
+            result = answers[like] + holders(more) - holders(less)
+        answers[x] = result
+        if len(answers) > _ANSWERS:
+            del answers[next(iter(answers))]
+        return result
 
     smallest = np.searchsorted(sizes * 100, sizes * percent)
     known: list[dict[int, int]] = [{} for _ in sets]
     for x in range(1, len(sets)):
-        near = _listed(members, first, prefix[bounds[x] : bounds[x + 1]])
-        near = near[(near < x) & (near >= smallest[x]) & (label[near] != label[x])]
+        lists = prefix[bounds[x] : bounds[x + 1]] * len(sets)
+        near = _sections(members, np.searchsorted(places, lists + smallest[x]), np.searchsorted(places, lists + x))
+        near = near[label[near] != label[x]]
         near, shared = np.unique(near, return_counts=True)
         near = near[np.argsort(-shared, kind="stable")]
         for _ in range(_ONE_BY_ONE):
@@ -93,9 +121,7 @@ def link_sets(sets: list[np.ndarray], percent: int, labels: np.ndarray | None =
                 most = np.array([reach.get(z, sizes[x]) for z in near.tolist()]) + sizes[x] - common
                 near = near[most >= needed(sizes[x], sizes[near], percent)]
         if len(near):
-            # Counting x's elements over all of their lists gives every overlap at once.
-            common = np.bincount(_listed(everywhere, whole, element[ends[x] - sizes[x] : ends[x]]), minlength=len(sets))
-            linked = near[common[near] >= needed(sizes[x], sizes[near], percent)]
+            linked = near[overlaps(x)[near] >= needed(sizes[x], sizes[near], percent)]
             label[np.isin(label, label[linked])] = label[x]
     result = np.empty(len(sets), np.int64)
     result[order] = label
