@@ -60,3 +60,13 @@ def primitive_string(value: Column, raw: Column, path: list[str]) -> Column:
         .otherwise(F.lit(False))
     )
     return F.when(~is_container, raw)
+
+
+def json_string(value: Column, raw: Column, path: list[str]) -> Column:
+    """As `primitive_string`, but null for numbers and booleans too."""
+    other = (
+        F.when(raw.rlike("^-?[0-9]"), _probe(value, path, "double").isNotNull())
+        .when(raw.isin("true", "false"), _probe(value, path, "boolean").isNotNull())
+        .otherwise(F.lit(False))
+    )
+    return F.when(~other, primitive_string(value, raw, path))

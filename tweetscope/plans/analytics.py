@@ -15,7 +15,7 @@ from tweetscope.operators import accounts as acc
 from tweetscope.operators import active_accounts as active
 from tweetscope.operators import activity as act
 from tweetscope.operators import approx as apx
-from tweetscope.operators import bursts, search
+from tweetscope.operators import bursts, reach, search
 from tweetscope.operators import retweets as rt
 from tweetscope.operators import similar_texts as alike
 from tweetscope.operators import words as wd
@@ -181,6 +181,17 @@ def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.audience_overlap(stored(rt.audiences(retweets(spark, tables_dir)), "audiences"))
 
 
+def joint_reach_authors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The accounts whose retweeters together are the most, chosen one after another."""
+    return reach.joint_reach_authors(stored(rt.audiences(retweets(spark, tables_dir)), "audiences"), k)
+
+
+def mention_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which accounts address which in their own tweets, handles resolved to accounts."""
+    posted = tweets(spark, tables_dir, keep=("line_id", "value"))
+    return reach.mention_graph(posted, snapshots(spark, tables_dir))
+
+
 def retweet_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.retweet_graph_edges(retweets(spark, tables_dir))
 
