@@ -125,6 +125,27 @@ def test_daily_word_counts_merge_matches_one_pass(spark, lines, root):
     assert got == want
 
 
+def test_merged_tables_stay_the_same_through_compaction(spark, lines, root, monkeypatch):
+    monkeypatch.setattr(mt, "COMPACT_AFTER", 2)
+    tweets = ingest(lines)
+    for chosen in ("line_id = 5", "line_id < 3", "line_id between 2 and 5", "line_id > 3", "false"):
+        mt.account_upsert_run(spark, f"{root}/accounts", tweets.where(chosen))
+        mt.daily_word_counts_run(spark, f"{root}/words", lines.where(chosen))
+    accounts = {r.user_id: (r.user_name, r.tweets) for r in mt.read_accounts(spark, f"{root}/accounts").collect()}
+    assert accounts == {1: ("Ana B", 4), 2: ("Bo", 2)}
+    assert tables.commit_count(spark, f"{root}/accounts", "accounts") < 5
+    words = {(str(r.day), r.word): r.n for r in mt.read_daily_word_counts(spark, f"{root}/words").collect()}
+    assert words[("2026-05-10", "hola")] == 4 and words[("2026-05-11", "otro")] == 1
+
+
+def test_a_run_reads_only_its_range_of_the_ledger(spark, lines, root):
+    mt.account_upsert_run(spark, root, ingest(lines))
+    new = mt.not_applied(spark, root, "applied_lines", lines.where("line_id between 6 and 8"))
+    assert sorted(r.line_id for r in new.collect()) == [6, 7]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(line_id,6), LessThanOrEqual(line_id,8)" in plan
+
+
 def test_stopped_run_leaves_nothing_visible(spark, lines, root):
     schema = "line_id long"
     commit(spark, root, append={"ledger": lines.select("line_id").where("line_id < 3")})

@@ -87,20 +87,17 @@ def account_partials(tweets: DataFrame) -> DataFrame:
     )
 
 
-def merge_accounts(stored: DataFrame, partials: DataFrame) -> DataFrame:
-    """Combine stored accounts with new per-author partials, key user_id.
+def merge_accounts(partials: DataFrame) -> DataFrame:
+    """One row per account from the partials of any number of batches.
 
     The profile comes from the row whose latest tweet is latest (time, then
     line id); counts add up; first and last seen take the min and max.
     """
-    both = stored.select(*ACCOUNT_STORED_COLUMNS).unionByName(
-        partials.select(*ACCOUNT_STORED_COLUMNS)
-    )
     latest = F.max_by(
         F.struct("user_name", "followers_count", "profile_line_id"),
         F.struct("last_seen_ms", "profile_line_id"),
     )
-    agg = both.groupBy("user_id").agg(
+    agg = partials.groupBy("user_id").agg(
         latest.alias("_p"),
         F.sum("tweets").alias("tweets"),
         F.min("first_seen_ms").alias("first_seen_ms"),
@@ -139,10 +136,9 @@ def merge_profiles(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 # Per-day word counts.
-def merge_counts(stored: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Add `delta`'s counts to the stored ones: matched keys grow, new keys appear."""
-    both = stored.select(*keys, "n").unionByName(delta.select(*keys, "n"))
-    return both.groupBy(*keys).agg(F.sum("n").alias("n"))
+def merge_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key from the counts of any number of batches."""
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def not_yet_applied(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:

@@ -17,6 +17,7 @@ runs, which the tests check.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,38 @@ def daily_runs(df: DataFrame, ts_column: str) -> list[DataFrame]:
     return [df.where(day < F.lit(last)), df.where(day >= F.lit(last - dt.timedelta(days=1)))]
 
 
+def merge_batch(
+    spark: SparkSession,
+    root: str,
+    part: str,
+    schema: T.StructType,
+    batch: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    ledger: dict[str, DataFrame],
+) -> None:
+    """Add a batch's aggregates to a stored table, with the ledger of the lines they come from.
+
+    They are appended as they are, so a run costs what its batch does; readers
+    merge them.  Every COMPACT_AFTER folders a run merges the whole table.
+    """
+    if commit_count(spark, root, part) >= COMPACT_AFTER:
+        merged = merge(read_part(spark, root, part, schema).unionByName(batch))
+        commit(spark, root, replace={part: merged}, append=ledger)
+    else:
+        commit(spark, root, append={part: batch} | ledger)
+
+
+def not_applied(spark: SparkSession, root: str, ledger: str, batch: DataFrame) -> DataFrame:
+    """The lines of a batch that the table's ledger doesn't hold.
+
+    Line ids grow with arrival, so a batch spans a narrow range of them, and
+    only that range of the ledger is read.
+    """
+    first, last = batch.agg(F.min("line_id"), F.max("line_id")).first()
+    near = read_part(spark, root, ledger, _LEDGER_LINES).where(F.col("line_id").between(first, last))
+    return up.not_yet_applied(batch, near, "line_id")
+
+
 # upsert_tweets ------------------------------------------------------------
 
 
@@ -150,7 +183,7 @@ def upsert_tweets_run(spark: SparkSession, root: str, batch: DataFrame) -> None:
 def upsert_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweets merged by tweet id, run by run: repeated captures leave one row."""
     root = run_folder(spark, "upsert_tweets")
-    ingested = tweets(spark, tables_dir, keep=("line_id", "arrived_at"))
+    ingested = stored(tweets(spark, tables_dir, keep=("line_id", "arrived_at")), "tweets")
     for batch in daily_runs(ingested, "arrived_at"):
         upsert_tweets_run(spark, root, batch)
     return read_upserted_tweets(spark, root).select(*UPSERT_COLUMNS)
@@ -200,7 +233,7 @@ def read_partitioned_tweets(spark: SparkSession, root: str) -> DataFrame:
 def partitioned_tweet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tweet table written by day and language, its last day rewritten."""
     root = run_folder(spark, "partitioned_tweets")
-    ingested = tweets(spark, tables_dir)
+    ingested = stored(tweets(spark, tables_dir), "tweets")
     write_partitioned_tweets(ingested, root)
     # A second run over the last event day's tweets replaces those
     # partitions only.
@@ -239,7 +272,8 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return read_part(spark, root, "accounts", _ACCOUNT_SCHEMA).select(*up.ACCOUNT_COLUMNS)
+    """The accounts table: one row per author of the tweets applied so far."""
+    return up.merge_accounts(read_part(spark, root, "accounts", _ACCOUNT_SCHEMA)).select(*up.ACCOUNT_COLUMNS)
 
 
 def account_upsert_run(spark: SparkSession, root: str, batch: DataFrame) -> None:
@@ -249,23 +283,19 @@ def account_upsert_run(spark: SparkSession, root: str, batch: DataFrame) -> None
     leaves the table unchanged; the ledger of applied lines is committed
     with the table.
     """
-    ledger = read_part(spark, root, "applied_lines", _LEDGER_LINES)
-    new = up.not_yet_applied(batch, ledger, "line_id")
-    stored = read_part(spark, root, "accounts", _ACCOUNT_SCHEMA)
-    merged = up.merge_accounts(stored, up.account_partials(new))
-    commit(
-        spark,
-        root,
-        replace={"accounts": merged},
-        append={"applied_lines": new.select("line_id")},
-    )
+    new = not_applied(spark, root, "applied_lines", batch)
+    ledger = {"applied_lines": new.select("line_id")}
+    merge_batch(spark, root, "accounts", _ACCOUNT_SCHEMA, up.account_partials(new), up.merge_accounts, ledger)
 
 
 def account_upsert_from_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts of tweet authors, each at its latest seen profile."""
     root = run_folder(spark, "accounts")
     ingested = tweets(spark, tables_dir, keep=("line_id", "arrived_at"))
-    for batch in daily_runs(ingested, "arrived_at"):
+    authors = stored(
+        ingested.select("line_id", "arrived_at", "timestamp_ms", "user_id", "user_name", "followers_count"), "authors"
+    )
+    for batch in daily_runs(authors, "arrived_at"):
         account_upsert_run(spark, root, batch)
     return read_accounts(spark, root)
 
@@ -296,7 +326,8 @@ def latest_account_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_daily_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return read_part(spark, root, "counts", _DAY_COUNTS_SCHEMA)
+    """The per-day word counts of all lines merged so far."""
+    return up.merge_counts(read_part(spark, root, "counts", _DAY_COUNTS_SCHEMA), ["day", "word"])
 
 
 def daily_word_counts_run(spark: SparkSession, root: str, batch_lines: DataFrame) -> None:
@@ -305,16 +336,11 @@ def daily_word_counts_run(spark: SparkSession, root: str, batch_lines: DataFrame
     The lines are ingested in drop mode; the ids of every line taken in the
     run (tweet or not) go to the ledger in the same commit as the counts.
     """
-    ledger = read_part(spark, root, "merged_lines", _LEDGER_LINES)
-    new_lines = up.not_yet_applied(batch_lines, ledger, "line_id")
-    delta = word_frequency_by_day(ingest_tweets(new_lines, on_error="drop"))
-    stored = read_part(spark, root, "counts", _DAY_COUNTS_SCHEMA)
-    commit(
-        spark,
-        root,
-        replace={"counts": up.merge_counts(stored, delta, ["day", "word"])},
-        append={"merged_lines": new_lines.select("line_id")},
-    )
+    new_lines = not_applied(spark, root, "merged_lines", batch_lines)
+    counts = word_frequency_by_day(ingest_tweets(new_lines, on_error="drop")).select("day", "word", "n")
+    merge = lambda rows: up.merge_counts(rows, ["day", "word"])
+    ledger = {"merged_lines": new_lines.select("line_id")}
+    merge_batch(spark, root, "counts", _DAY_COUNTS_SCHEMA, counts, merge, ledger)
 
 
 def daily_word_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
