@@ -38,11 +38,11 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[0], (None, "no id here", None, None)], SCHEMA).repartition(5)
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    if len(words) < 5:
+    if len(words) < size:
         return {tuple(words)} if words else set()
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
 def components(rows, linked):
@@ -197,15 +197,19 @@ def test_copies_with_blank_lines_leave_no_blank_document(spark):
 
 def test_contamination_matches_brute_force(spark, docs):
     texts = [t for t in made_up_texts() if t and 20 < len(t.split()) < 200]
-    items = [" ".join(texts[0].split()[:20]), texts[1] + " and some more words", texts[2], "two words", "", None, texts[2]]
+    items = [" ".join(texts[0].split()[:20]), texts[1] + " and some more words", texts[2], "two words", "", None, texts[2], "SAME same", " no\tid "]
     rows = [(i, t) for i, t in enumerate(items)] + [(0, items[0])]
     found = decontamination.find_contamination(docs, spark.createDataFrame(rows, "item_id int, text string")).collect()
-    expected = {
-        (d.doc_id, i, len(shingles(t) & shingles(d.text)))
+    matches = lambda held_by: {
+        (d.doc_id, i, len(shingles(t) & held_by(d.text, t)))
         for d in docs.collect() for i, t in enumerate(items)
-        if shingles(t) and len(shingles(t) & shingles(d.text)) >= 0.75 * len(shingles(t))
+        if shingles(t) and len(shingles(t) & held_by(d.text, t)) >= 0.75 * len(shingles(t))
     }
-    assert expected and {(r.doc_id, r.item_id, r.shared_shingles) for r in found} == expected
+    # A short item is found inside a text, but only rejects one that is nothing else.
+    inside = matches(lambda text, item: shingles(text, min(5, len(item.split()))))
+    expected = matches(lambda text, item: shingles(text))
+    assert {(r.doc_id, r.item_id, r.shared_shingles) for r in found} == inside
+    assert expected and {i for _, i, _ in inside - expected} == {7, 8}
     clean = decontamination.drop_contaminated(docs, spark.createDataFrame(rows, "item_id int, text string"))
     assert clean.count() == sum(d.doc_id not in {e[0] for e in expected} for d in docs.collect())
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetscope.llm.shingles import SHINGLE_WORDS, batch_sets, batch_shingles
+from tweetscope.llm.shingles import SHINGLE_WORDS, batch_sets, batch_shingles, batch_word_counts
 
 CONTAINMENT = 0.75
 
@@ -97,6 +97,13 @@ def _index(block: pa.Table, threshold: float, size: int) -> tuple[ItemIndex, pa.
     return ItemIndex([s for _, s in found], threshold), ids, np.array([len(s) for _, s in found], np.int64)
 
 
+def _by_length(block: pa.Table, size: int) -> Iterator[tuple[int, pa.Table]]:
+    """The items of a block by shingle length: `size`, or all words of a shorter item."""
+    length = np.minimum(batch_word_counts(block.column("text").combine_chunks()), size)
+    for words in np.unique(length[length > 0]).tolist():
+        yield words, block.take(pa.array(np.flatnonzero(length == words)))
+
+
 def _holds_none(index: ItemIndex, size: int):
     """A column function: whether a text holds no item of the index."""
 
@@ -121,8 +128,10 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that hold `threshold` or more of no benchmark item.
 
-    Matches as `find_contamination` does.  Rows stay whole and where they are;
-    null, empty and blank texts stay.
+    Matches as `find_contamination` does, but an item of fewer than
+    `shingle_words` words only rejects a document that consists of just those
+    words: such phrases are everyday prose, and clean documents hold them.
+    Rows stay whole and where they are; null, empty and blank texts stay.
     """
     for block in _blocks(benchmark, item_column, item_text_column):
         clean = _holds_none(_index(block, threshold, shingle_words)[0], shingle_words)
@@ -144,9 +153,9 @@ def find_contamination(
 
     Returns the document's id, the item's id, `shared_shingles`,
     `item_shingles` and `containment`, their ratio.  An item of fewer than
-    `shingle_words` words is too short to tell from ordinary prose and matches
-    only a document that consists of just those words.  Null, empty and blank
-    texts match nothing.  Rows that repeat an id are matched one by one, so
+    `shingle_words` words is one shingle of its own length: it is found wherever
+    its words follow one another, also in ordinary prose if it is an everyday
+    phrase.  Null, empty and blank texts match nothing.  Rows that repeat an id are matched one by one, so
     their matches repeat; repeated items count once.  An empty table on either
     side gives no rows.  Other columns are not read.
     """
@@ -163,12 +172,12 @@ def find_contamination(
         "shared_shingles bigint, item_shingles bigint, containment double"
     )
 
-    def search(block: pa.Table) -> DataFrame:
-        index, ids, sizes = _index(block, threshold, shingle_words)
+    def search(block: pa.Table, words: int) -> DataFrame:
+        index, ids, sizes = _index(block, threshold, words)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at, hashes, owner in batch_shingles(batch.column(1), shingle_words):
+                for at, hashes, owner in batch_shingles(batch.column(1), words):
                     rows = list(index.matches(hashes, owner))
                     if not rows:
                         continue
@@ -188,8 +197,9 @@ def find_contamination(
 
     result = None
     for block in _blocks(benchmark, item_column, item_text_column):
-        found = search(block)
-        result = found if result is None else result.unionByName(found)
+        for words, items in _by_length(block, shingle_words):
+            found = search(items, words)
+            result = found if result is None else result.unionByName(found)
     if result is None:
         return docs.sparkSession.createDataFrame([], schema)
     return result

@@ -147,6 +147,15 @@ def batch_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[int
             yield at + i, np.unique(hashes[bounds[i] : bounds[i + 1]])
 
 
+def batch_word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words of every text."""
+    raw, ends = text_bytes(texts)
+    counts = [
+        np.diff(word_hashes(raw[ends[at] : ends[to]], ends[at : to + 1] - ends[at])[1]) for at, to in slices(ends)
+    ]
+    return np.concatenate([*counts, np.zeros(0, np.int64)])
+
+
 class WordMemo:
     """Number of every distinct word seen, so that costly work runs once a word.
 
