@@ -118,3 +118,10 @@ def test_held_out_documents_are_likelier_than_by_counts(spark, tables_dir):
     rows = queries.language_scores(spark, tables_dir).where("held_out").collect()
     gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
     assert gain > 0.2  # decimal orders of magnitude per word
+
+
+def test_the_rounds_of_a_large_input_share_out_all_texts(spark):
+    share = language_model._share(10**12)
+    places = spark.range(1 << 12).selectExpr("id / 4096 as place")
+    rounds = [{r.place for r in places.where(language_model._in_round(turn, share)).collect()} for turn in range(language_model.ROUNDS)]
+    assert sum(map(len, rounds)) == len(set().union(*rounds)) == 1 << 12

@@ -2,9 +2,8 @@
 
 The words of all training texts are counted.  The most frequent ones get a
 number in the network; others are told apart by their counts.  The network
-learns from a fixed share of the texts, so from more of them as the input
-grows: tasks learn from different texts, starting from the same weights, and
-their weights are averaged, round after round.
+learns from every text: tasks learn from different texts, starting from the
+same weights, and their weights are averaged, round after round.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetscope.llm.recurrent_model import NUMBERED, OTHER, RecurrentModel
@@ -28,9 +27,9 @@ END = 0
 # counts of others are joined.
 SHARED_WORDS = 1 << 20
 
-# Rounds of learning, the share of all training words that one uses, and the words
-# that it uses at least, if there are as many; small inputs are read again each round.
-ROUNDS, SHARE, LEAST_WORDS = 3, 1 / 32, 750_000
+# Rounds of learning, which share out all texts, and the words that one uses at
+# least, if there are as many; small inputs are read again each round.
+ROUNDS, LEAST_WORDS = 3, 750_000
 # Words that a task learns from in a round, about.
 TASK_WORDS = 1 << 19
 
@@ -151,9 +150,19 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
     return model
 
 
+def _share(words: int) -> float:
+    """The share of all texts that a round learns from."""
+    return min(1.0, max(1 / ROUNDS, LEAST_WORDS / words))
+
+
+def _in_round(turn: int, share: float) -> Column:
+    """Whether a text's place on the circle is among those of a round; the last ones are followed by the first."""
+    return F.pmod(F.col("place") - turn * share % 1.0 + 1.0, F.lit(1.0)) < share
+
+
 def _taught(model: LanguageModel, texts: DataFrame, folder: str) -> RecurrentModel:
     """The model's network, taught in rounds, each from its own share of the texts."""
-    spark, share = texts.sparkSession, min(1.0, max(SHARE, LEAST_WORDS / model.words))
+    spark, share = texts.sparkSession, _share(model.words)
     parts = 1 << 20
     # A text's place on a circle; a round takes the texts from its start on.
     place = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(parts)) / parts
@@ -165,9 +174,9 @@ def _taught(model: LanguageModel, texts: DataFrame, folder: str) -> RecurrentMod
                 numbers = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(shared.look_up(words)[1].astype(np.int16)))
                 yield pa.RecordBatch.from_arrays([numbers, batch.column(1).slice(at, len(ends) - 1)], ["words", "place"])
 
-    drawn = texts.withColumn("place", place).where(F.col("place") < min(1.0, ROUNDS * share))
-    drawn.mapInArrow(number, "words array<smallint>, place double").write.parquet(f"{folder}/drawn")
-    drawn = spark.read.parquet(f"{folder}/drawn")
+    placed = texts.withColumn("place", place).mapInArrow(number, "words array<smallint>, place double")
+    placed.write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
     tasks = max(1, round(share * model.words / TASK_WORDS))
     for turn in range(ROUNDS):
 
@@ -191,9 +200,7 @@ def _taught(model: LanguageModel, texts: DataFrame, folder: str) -> RecurrentMod
                         [pa.array(np.arange(at, at + len(some), dtype=np.int32)), pa.array(some), pa.array(np.full(len(some), learned))], ["at", "weight", "words"]
                     )
 
-        # The last texts of the circle are followed by the first ones.
-        own = F.pmod(F.col("place") - turn * share % 1.0 + 1.0, F.lit(1.0)) < share
-        learned = drawn.where(own).select("words").repartition(tasks).mapInArrow(learn, "at int, weight float, words bigint")
+        learned = numbered.where(_in_round(turn, share)).select("words").repartition(tasks).mapInArrow(learn, "at int, weight float, words bigint")
         mean = learned.groupBy("at").agg((F.sum(F.col("weight") * F.col("words")) / F.sum("words")).cast("float").alias("weight"))
         weights = mean.toArrow().sort_by("at").column("weight").to_numpy()
         if len(weights):
