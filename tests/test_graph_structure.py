@@ -64,3 +64,17 @@ def test_no_edges(spark):
 def test_a_hub_adds_no_pairs_of_its_own(spark):
     hub = spark.createDataFrame([(0, i) for i in range(1, 2001)], "src long, dst long")
     assert {(r.neighbours, r.triangles) for r in g.triangles(spark, hub).collect()} == {(2000, 0), (1, 0)}
+
+
+def test_core_numbers_send_no_table_of_nodes_to_every_task(spark, monkeypatch):
+    plans, store = [], g._checkpoint
+
+    def watched(session, df):
+        stored = store(session, df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(g, "_checkpoint", watched)
+    path = spark.createDataFrame([(i, i + 1) for i in range(6)], "src long, dst long")
+    assert {(r.node, r.core) for r in g.core_numbers(spark, path).collect()} == {(i, 1) for i in range(7)}
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)

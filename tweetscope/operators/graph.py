@@ -309,19 +309,16 @@ def core_numbers(spark: SparkSession, edges: DataFrame, src: str = "src", dst: s
     counted by their number inside each task, so they never meet in one.
     """
     both = _checkpoint(spark, neighbours(edges, src, dst))
-    cores = _checkpoint(spark, both.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")))
-    total = None
+    degrees = _checkpoint(spark, both.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours")))
+    cores, total = degrees.withColumnRenamed("neighbours", "core"), None
     while True:
         now = cores.agg(F.sum("core")).first()[0]
         if now == total:  # cores never grow, so an equal sum means no change
-            return cores.withColumnRenamed("a", "node")
+            return degrees.join(cores.hint("merge"), "a").select(F.col("a").alias("node"), "neighbours", "core")
         total = now
-        levels = (
-            both.join(cores.select(F.col("a").alias("b"), F.col("core").alias("other")), "b")
-            .join(cores.select("a", "core"), "a")
-            .groupBy("a", F.least("core", "other").alias("level"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        # A row per node, so too many to broadcast round after round.
+        others = cores.select(F.col("a").alias("b"), F.col("core").alias("level")).hint("merge")
+        levels = both.join(others, "b").groupBy("a", "level").agg(F.count(F.lit(1)).alias("n"))
         at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("level")))
         lowered = levels.withColumn("h", F.least("level", at_least)).groupBy("a").agg(F.max("h").alias("core"))
-        cores = _checkpoint(spark, cores.drop("core").join(lowered, "a"))
+        cores = _checkpoint(spark, lowered)
