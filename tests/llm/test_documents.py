@@ -132,6 +132,21 @@ def test_pages_linked_over_the_bare_template(spark):
     assert found == components(range(len(texts)), pairs)
 
 
+def test_a_shared_phrase_stands_out_in_any_amount_of_text(spark, monkeypatch):
+    # Starts from a table so small that the texts below are a large input for it.
+    monkeypatch.setattr(ngram_join, "_COUNT_BITS", (6, 24))
+    own = lambda i: " ".join(f"{i}w{k}" for k in range(100))  # made-up words that no other text has
+    texts = [own(i) + (" one phrase in many texts" if i % 8 == 0 else "") for i in range(2000)]
+    table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "id int, text string, row_key bigint").repartition(3)
+    slots = 1 << ngram_join._count_bits(table)
+    first = ngram_join._fingerprints_and_counts(table, "int", 5, slots).cache()
+    total = first.agg({"n": "sum"}).first()[0]
+    levels = ngram_join._count_levels(first.where("part is not null").select("part", "counts"), slots, total)
+    shared = next(ngram_join.batch_sets(pa.array(["one phrase in many texts"])))[1]
+    assert len(levels) == slots
+    assert levels[ngram_join._slot(shared, slots)][0] >= np.median(levels) + 4  # twice as many as in other slots
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns

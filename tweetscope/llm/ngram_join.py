@@ -1,8 +1,8 @@
 """Exact similarity join of texts on the Jaccard similarity of their word shingles.
 
 1. Every text's shingle set gets a fingerprint; equal sets are one node from
-   then on.  Shingle counts, folded into a table of fixed size, put frequent
-   shingles last in the order that all sets share.
+   then on.  Shingle counts, folded into a table that grows with the texts, put
+   frequent shingles last in the order that all sets share.
 2. Each set is listed under the first quarter of its shingles in that order.
    Two linked sets always meet in a list.  Lists are thinned inside each task
    first: where many sets share a shingle, they are tied to one of them and
@@ -33,8 +33,11 @@ from tweetscope.session import ensure_checkpoint_dir
 
 PERCENT = 75
 
-# Shingle counts are folded into this many slots; the table is one byte a slot.
-_COUNT_BITS = 20
+# Shingle counts are folded into a slot for so many bytes of text, within these
+# numbers of bits.  With more text in a slot, a shingle that many texts share
+# wouldn't stand out, and unlike texts would meet under it.
+_SLOT_BYTES = 1 << 10
+_COUNT_BITS = 20, 24
 _PARTS = 64
 
 _POSTING = pa.schema([("token", pa.int64()), ("node", pa.int64()), ("n", pa.int32()), ("tied_to", pa.int64())])
@@ -64,8 +67,16 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)
+def _count_bits(texts: DataFrame) -> int:
+    """The binary logarithm of the number of slots for the shingle counts of all texts."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least, most = _COUNT_BITS
+    return min(most, max(least, (size // _SLOT_BYTES).bit_length()))
+
+
+def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Each hash's slot in a table of `slots`, a power of two."""
+    return (hashes >> np.uint64(65 - slots.bit_length())).astype(np.int64)
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -74,13 +85,23 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def _fingerprints_and_counts(texts: DataFrame, id_type: str, size: int) -> DataFrame:
-    """Per text (id, row_key, n, node); per task the shingle counts of its texts, in parts."""
-    width = (1 << _COUNT_BITS) // _PARTS
+def _packed(counts: np.ndarray) -> bytes:
+    """Compressed counts, all lowest bytes first: most others are 0."""
+    return pa.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, width).T).view(np.uint32).ravel()
+
+
+def _fingerprints_and_counts(texts: DataFrame, id_type: str, size: int, slots: int) -> DataFrame:
+    """Per text (id, row_key, n, node); per task the shingle counts of its texts, in packed parts."""
+    width = slots // _PARTS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "row_key", "n", "node", "part", "counts"]
-        counts = np.zeros(1 << _COUNT_BITS, np.uint32)
+        counts = np.zeros(slots, np.uint32)
         id_kind = None
         for batch in batches:
             id_kind = batch.column(0).type
@@ -88,41 +109,38 @@ def _fingerprints_and_counts(texts: DataFrame, id_type: str, size: int) -> DataF
             for i, shingles in batch_sets(batch.column(1), size):
                 n[i] = len(shingles)
                 node[i] = _fingerprint(shingles)
-                np.add.at(counts, _slot(shingles), 1)
+                np.add.at(counts, _slot(shingles, slots), 1)
             nothing = [pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n), pa.array(node, mask=n == 0), *nothing], names)
         if id_kind is not None:
-            parts = [counts[i * width : (i + 1) * width].tobytes() for i in range(_PARTS)]
+            parts = [_packed(counts[i * width : (i + 1) * width]) for i in range(_PARTS)]
             empty = [pa.nulls(_PARTS, id_kind), *[pa.nulls(_PARTS, pa.int64())] * 3]
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
 
     return texts.mapInArrow(run, f"id {id_type}, row_key bigint, n bigint, node bigint, part int, counts binary")
 
 
-def _count_levels(counts: DataFrame) -> np.ndarray:
-    """Each slot's shingle count over all texts as a level from 0 to 63: 2**_COUNT_BITS bytes.
+def _count_levels(counts: DataFrame, slots: int, shingles: int) -> np.ndarray:
+    """Each slot's shingle count over all texts as a level from 0 to 63: one byte a slot.
 
     A level is a quarter of a doubling, and the mean count has level 16.  Slots
     hold many rare shingles together, so a frequent one shows as a slot that
-    stands out from the mean.
+    stands out from the mean.  `shingles` is the sum of all counts.
     """
+    mean = max(shingles / slots, 1)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                values = np.frombuffer(counts.as_buffer(), np.uint32)
-                total[part] = total.get(part, 0) + values.astype(np.uint64)
-        values = [v.tobytes() for v in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(values, pa.binary())], ["part", "counts"])
+                total.setdefault(part, np.zeros(slots // _PARTS, np.uint64))
+                total[part] += _unpacked(counts.as_py(), slots // _PARTS)
+        levels = [np.clip(16 + 4 * np.log2(np.maximum(t, 0.1) / mean), 0, 63).astype(np.uint8).tobytes() for t in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
-    summed = counts.repartition(_PARTS, "part").mapInArrow(add, "part int, counts binary")
+    summed = counts.repartition(_PARTS, "part").mapInArrow(add, "part int, levels binary")
     rows = sorted(summed.collect(), key=lambda r: r["part"])
-    total = np.frombuffer(b"".join(r["counts"] for r in rows), np.uint64)
-    if not len(total):
-        return np.zeros(0, np.uint8)
-    relative = np.maximum(total, 0.1) / max(total.mean(), 1)
-    return np.clip(16 + 4 * np.log2(relative), 0, 63).astype(np.uint8)
+    return np.frombuffer(b"".join(r["levels"] for r in rows), np.uint8)
 
 
 def _thin(token: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -175,7 +193,7 @@ def _postings(texts: DataFrame, levels: np.ndarray, percent: int, size: int) ->
                 if not len(shingles):
                     continue
                 # The level takes the top six bits, so ascending tokens are rare ones first.
-                tokens = (levels[_slot(shingles)].astype(np.uint64) << np.uint64(58)) | (shingles >> np.uint64(6))
+                tokens = (levels[_slot(shingles, len(levels))].astype(np.uint64) << np.uint64(58)) | (shingles >> np.uint64(6))
                 most = prefix_length(len(shingles), percent)
                 if most < len(tokens):
                     tokens = np.partition(tokens, most - 1)[:most]
@@ -335,9 +353,11 @@ def link_similar_texts(
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(F.col(id_column), text).alias("row_key"))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    first_pass = _stored(_fingerprints_and_counts(texts, id_type, shingle_words))
+    slots = 1 << _count_bits(texts)
+    first_pass = _stored(_fingerprints_and_counts(texts, id_type, shingle_words, slots))
     signed = first_pass.where(F.col("part").isNull()).select("id", "row_key", "n", "node")
-    levels = _count_levels(first_pass.where(F.col("part").isNotNull()).select("part", "counts"))
+    shingles = signed.agg(F.sum("n")).first()[0] or 0
+    levels = _count_levels(first_pass.where(F.col("part").isNotNull()).select("part", "counts"), slots, shingles)
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.max("n").alias("n"), F.count(F.lit(1)).alias("copies")
     )
