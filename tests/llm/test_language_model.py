@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tweetscope.llm import language_model, queries
@@ -105,6 +106,33 @@ def test_gradients_match_differences():
         assert gradient.flat[at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4)
 
 
+def test_frequent_words_are_told_from_others_with_the_same_last_bits():
+    words = np.sort(np.array([-5, 0, 3, 3 + (1 << 20), 3 + (1 << 40), 9], np.int64))
+    shared = language_model.SharedWords.of(words, np.array([4, 1, 2, 8, 6, 5]))
+    asked = np.append(words, [3 + (1 << 30), 7, -(1 << 62), 1 << 62])
+    count, number = shared.look_up(asked)
+    assert count.tolist() == [4, 1, 2, 8, 6, 5, -1, -1, -1, -1]
+    assert number.tolist() == [3, 5, 4, 0, 1, 2, *[OTHER] * 4]
+
+
+def test_learning_from_very_sure_and_very_unlikely_words():
+    rng = np.random.default_rng(3)
+    model = RecurrentModel.start(rng.integers(1, 50, NUMBERED), 100)
+    model.class_floor[:3] = [500, -500, 90]  # exponentials beyond single precision
+    before, target = rng.integers(0, NUMBERED, (4, 2)), np.array([[1, 70], [130, OTHER]] * 2)
+    gradients, state = model._gradients(before, target, np.zeros((2, len(model.over)), np.float32))
+    assert all(np.isfinite(g).all() for g in [*gradients, state])
+
+
+def test_tasks_weigh_by_the_words_they_learned_from():
+    rows = [(0, [1.0, 2.0], 1), (2, [5.0], 1), (0, [4.0, 8.0], 2), (2, [5.0], 2)]
+    packed = [(at, np.array(w, np.float32).tobytes(), n) for at, w, n in rows]
+    batches = (pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], ["at", "weights", "words"]) for some in (packed[:3], packed[3:]))
+    found = next(language_model._mean_weights(batches)).to_pydict()
+    means = {at: np.frombuffer(w, np.float32).tolist() for at, w in zip(found["at"], found["weights"])}
+    assert means == {0: [3.0, 6.0], 2: [5.0]}
+
+
 def test_no_training_texts(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = language_model.fit_language_model(empty)

@@ -33,6 +33,9 @@ ROUNDS, LEAST_WORDS = 3, 750_000
 # Words that a task learns from in a round, about.
 TASK_WORDS = 1 << 19
 
+# Weights of the network that tasks send on together.
+_BLOCK = 1 << 12
+
 # Words that a task scores or counts at once, about.
 _TOGETHER = 1 << 21
 _LN_10 = float(np.log(10))
@@ -80,11 +83,15 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class SharedWords:
-    """Frequent words in ascending order of hash, with the count and the network's number of each."""
+    """Frequent words in ascending order of hash, with the count and the network's number of each.
+
+    `places` has, by the last bits of a hash, the place of the most frequent word with them.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     numbers: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def of(cls, words: np.ndarray, counts: np.ndarray) -> SharedWords:
@@ -92,14 +99,20 @@ class SharedWords:
         numbers = np.full(len(words), OTHER)
         leading = np.lexsort((words, -counts))[:NUMBERED]
         numbers[leading] = np.arange(len(leading))
-        return cls(words, counts, numbers)
+        places = np.zeros(1 << (2 * len(words)).bit_length(), np.int32)
+        rising = np.argsort(counts, kind="stable")
+        places[words[rising] & (len(places) - 1)] = rising
+        return cls(words, counts, numbers, places)
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count, number in the network) of every word; count -1 if it isn't shared."""
         if not len(self.words):
             return np.full(len(words), -1), np.full(len(words), OTHER)
-        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        place = self.places[words & (len(self.places) - 1)]
         known = self.words[place] == words
+        rest = np.flatnonzero(~known)
+        place[rest] = np.minimum(np.searchsorted(self.words, words[rest]), len(self.words) - 1)
+        known[rest] = self.words[place[rest]] == words[rest]
         return np.where(known, self.counts[place], -1), np.where(known, self.numbers[place], OTHER)
 
 
@@ -160,6 +173,18 @@ def _in_round(turn: int, share: float) -> Column:
     return F.pmod(F.col("place") - turn * share % 1.0 + 1.0, F.lit(1.0)) < share
 
 
+def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block of weights as the mean over all tasks, by the words that a task learned from."""
+    total: dict[int, np.ndarray] = {}
+    words: dict[int, int] = {}
+    for batch in batches:
+        for at, weights, learned in zip(*(column.to_pylist() for column in batch.columns)):
+            total[at] = total.get(at, 0) + np.frombuffer(weights, np.float32).astype(np.float64) * learned
+            words[at] = words.get(at, 0) + learned
+    means = [(total[at] / words[at]).astype(np.float32).tobytes() for at in total]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(means, pa.binary())], ["at", "weights"])
+
+
 def _taught(model: LanguageModel, texts: DataFrame, folder: str) -> RecurrentModel:
     """The model's network, taught in rounds, each from its own share of the texts."""
     spark, share = texts.sparkSession, _share(model.words)
@@ -194,15 +219,13 @@ def _taught(model: LanguageModel, texts: DataFrame, folder: str) -> RecurrentMod
                 learned += size
             if learned:
                 flat = own.flat()
-                for at in range(0, len(flat), 1 << 16):
-                    some = flat[at : at + (1 << 16)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.arange(at, at + len(some), dtype=np.int32)), pa.array(some), pa.array(np.full(len(some), learned))], ["at", "weight", "words"]
-                    )
-
-        learned = numbered.where(_in_round(turn, share)).select("words").repartition(tasks).mapInArrow(learn, "at int, weight float, words bigint")
-        mean = learned.groupBy("at").agg((F.sum(F.col("weight") * F.col("words")) / F.sum("words")).cast("float").alias("weight"))
-        weights = mean.toArrow().sort_by("at").column("weight").to_numpy()
+                starts = range(0, len(flat), _BLOCK)
+                blocks = [flat[at : at + _BLOCK].tobytes() for at in starts]
+                yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()), pa.array(blocks, pa.binary()), pa.array([learned] * len(blocks))], ["at", "weights", "words"])
+
+        learned = numbered.where(_in_round(turn, share)).select("words").repartition(tasks).mapInArrow(learn, "at int, weights binary, words bigint")
+        blocks = learned.repartition("at").mapInArrow(_mean_weights, "at int, weights binary").collect()
+        weights = np.frombuffer(b"".join(row["weights"] for row in sorted(blocks, key=lambda row: row["at"])), np.float32)
         if len(weights):
             network = network.like(weights)
     return network

@@ -19,18 +19,26 @@ NUMBERED = CLASSES * PER_CLASS
 OTHER, START = NUMBERED, NUMBERED + 1
 
 STATE = 32
+# The sizes of what a step gives, in states.
+_ROOM = 1, 2, 1, 3
 # Texts read side by side, and states whose next words are scored at once.
-LANES, TOGETHER = 512, 1 << 15
+LANES, TOGETHER = 512, 1 << 13
 
 # Learning: texts side by side, and steps that an error is passed back.
 _LEARNING_LANES, _STEPS = 64, 32
 _RATE, _CLIP = 0.01, 1.0
+# Beyond this, an exponential comes near the limits of single precision.
+_SAFE = 60.0
+# Weights updated at once, few enough to stay in the processor's cache.
+_BLOCK = 1 << 15
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.exp(-np.clip(x, -30, 30), out=x)
+    x *= 0.5
+    np.tanh(x, out=x)
     x += 1
-    return np.reciprocal(x, out=x)
+    x *= 0.5
+    return x
 
 
 @dataclass
@@ -70,21 +78,32 @@ class RecurrentModel:
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights()])
 
+    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of `flat` in the form of the weights."""
+        cuts = np.cumsum([w.size for w in self.weights()])[:-1]
+        return [part.reshape(w.shape) for part, w in zip(np.split(flat, cuts), self.weights())]
+
     def like(self, flat: np.ndarray) -> RecurrentModel:
         """A model of the same form with other weights."""
-        cuts = np.cumsum([w.size for w in self.weights()])[:-1]
-        return RecurrentModel(*(part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(flat, cuts), self.weights())))
+        return RecurrentModel(*(part.astype(np.float32) for part in self._parts(flat)))
 
     def _next_words(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each state's next word."""
-        row = np.arange(len(target))
-        logits = states @ self.classes + self.class_floor
-        result = logits[row, target // PER_CLASS] - np.log(np.exp(logits).sum(axis=1))
-        for chosen, own in _by_class(target):
-            logits = states[chosen] @ self.within[own] + self.within_floor[own]
-            result[chosen] += logits[row[: len(chosen)], target[chosen] % PER_CLASS] - np.log(np.exp(logits).sum(axis=1))
+        logits = states @ self.classes
+        logits += self.class_floor
+        result = _log_share(logits, target // PER_CLASS)
+        numbered, spans = _by_class(target)
+        result[numbered] += _log_share(self._within_class(states[numbered], spans), target[numbered] % PER_CLASS)
         return result
 
+    def _within_class(self, states: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
+        """Logits of the words of each state's class; the states are in order of class."""
+        logits = np.empty((len(states), PER_CLASS), states.dtype)
+        for own, span in spans:
+            np.matmul(states[span], self.within[own], out=logits[span])
+            logits[span] += self.within_floor[own]
+        return logits
+
     def log_probabilities(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Natural logarithm of each whole text's probability, its state carried from start to end.
 
@@ -139,12 +158,18 @@ class RecurrentModel:
                 held, since = [], b
         return total
 
-    def _step(self, fed: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        carried = state @ self.over
-        gates = _sigmoid(fed[:, : 2 * STATE] + carried[:, : 2 * STATE])
-        keep, reset = gates[:, :STATE], gates[:, STATE:]
-        fresh = np.tanh(fed[:, 2 * STATE :] + reset * carried[:, 2 * STATE :])
-        return fresh + keep * (state - fresh), keep, reset, fresh, carried[:, 2 * STATE :]
+    def _step(self, fed: np.ndarray, state: np.ndarray, room: tuple[np.ndarray, ...] | None = None) -> tuple[np.ndarray, ...]:
+        """(state after a word, keep and reset gates, fresh state, what the old one carries), in `room` if given."""
+        after, gates, fresh, carried = room = room or tuple(np.empty((*state.shape[:-1], k * STATE), state.dtype) for k in _ROOM)
+        np.matmul(state, self.over, out=carried)
+        _sigmoid(np.add(fed[..., : 2 * STATE], carried[..., : 2 * STATE], out=gates))
+        np.multiply(gates[..., STATE:], carried[..., 2 * STATE :], out=fresh)
+        fresh += fed[..., 2 * STATE :]
+        np.tanh(fresh, out=fresh)
+        np.subtract(state, fresh, out=after)
+        after *= gates[..., :STATE]
+        after += fresh
+        return room
 
     def learn(self, words: np.ndarray, rate: float = _RATE) -> None:
         """One pass over the words of joined texts, each of which ends with its own end mark.
@@ -156,76 +181,114 @@ class RecurrentModel:
         target = np.resize(words, (_LEARNING_LANES, length))
         before = np.concatenate([np.full((_LEARNING_LANES, 1), START), target[:, :-1]], axis=1)
         state = np.zeros((_LEARNING_LANES, STATE), np.float32)
-        weights = self.weights()
-        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
+        # All weights lie in one array, so that an update is a few operations on it.
+        flat = self.flat()
+        for field, part in zip(fields(self), self._parts(flat)):
+            setattr(self, field.name, part)
+        moments = np.zeros_like(flat), np.zeros_like(flat)
         updates = length // _STEPS
         for update in range(updates):
-            part = slice(update * _STEPS, (update + 1) * _STEPS)
-            gradients, state = self._gradients(before[:, part].T, target[:, part].T, state)
-            norm = np.sqrt(sum(float((g**2).sum()) for g in gradients))
-            scale = np.float32(min(1.0, _CLIP / (norm + 1e-9)))
-            now = rate * (1 - 0.9 * update / updates)
-            for w, g, (m, v) in zip(weights, gradients, moments):
+            window = slice(update * _STEPS, (update + 1) * _STEPS)
+            gradients, state = self._gradients(before[:, window].T, target[:, window].T, state)
+            gradient = np.concatenate([g.ravel() for g in gradients])
+            scale = min(1.0, _CLIP / (float(np.sqrt(gradient @ gradient)) + 1e-9))
+            now = rate * (1 - 0.9 * update / updates) / (1 - 0.9 ** (update + 1))
+            for at in range(0, len(flat), _BLOCK):
+                # Running means of the gradient (m) and of its square (v).
+                w, g, m, v = (a[at : at + _BLOCK] for a in (flat, gradient, *moments))
                 g *= scale
-                m += np.float32(0.1) * (g - m)
+                m *= 0.9
+                m += g * 0.1
                 g *= g
-                v += np.float32(0.01) * (g - v)
-                w -= np.float32(now / (1 - 0.9 ** (update + 1))) * m / (np.sqrt(v / np.float32(1 - 0.99 ** (update + 1))) + np.float32(1e-6))
+                g *= 0.01
+                v *= 0.99
+                v += g
+                np.sqrt(v, out=g)
+                g *= (1 - 0.99 ** (update + 1)) ** -0.5
+                g += 1e-6
+                np.divide(m, g, out=g)
+                g *= now
+                w -= g
 
     def _gradients(self, before: np.ndarray, target: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Gradients of the mean loss over a window of (step, lane) words, and the state after it."""
         steps, lanes = before.shape
-        embedded = self.words[before]
-        fed = embedded @ self.into + self.floor
-        seen, states = [], []
+        flat, target = before.ravel(), target.ravel()
+        # Words that occur more than once are fed as one.
+        order = np.argsort(flat.astype(np.int16), kind="stable")
+        starts = np.flatnonzero(np.append(True, flat[order][1:] != flat[order][:-1]))
+        distinct, place = flat[order][starts], np.empty(len(flat), np.int64)
+        place[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(flat))))
+        fed = (self.words[distinct] @ self.into + self.floor)[place].reshape(steps, lanes, 3 * STATE)
+        after, gates, fresh, carried = room = tuple(np.empty((steps, lanes, k * STATE), fed.dtype) for k in _ROOM)
+        old = np.empty_like(after)
         for step in range(steps):
-            after, *gates = self._step(fed[step], state)
-            seen.append((state, *gates))
-            states.append(after)
-            state = after
-        hidden, target = np.concatenate(states), target.ravel()
-        row = np.arange(len(target))
-
-        def loss(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            error = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error /= error.sum(axis=1, keepdims=True)
-            error[row[: len(wanted)], wanted] -= 1
-            return error / np.float32(len(target))
-
-        error = loss(hidden @ self.classes + self.class_floor, target // PER_CLASS)
-        to_classes, to_class_floor, down = hidden.T @ error, error.sum(axis=0), error @ self.classes.T
+            old[step] = state
+            state = self._step(fed[step], state, tuple(r[step] for r in room))[0]
+        keep, reset, carried = gates[..., :STATE], gates[..., STATE:], carried[..., 2 * STATE :]
+        hidden = after.reshape(-1, STATE)
+
+        error = _error(hidden @ self.classes + self.class_floor, target // PER_CLASS, len(target))
+        to_classes, to_class_floor, down = hidden.T @ error, _summed(error), error @ self.classes.T
         to_within, to_within_floor = np.zeros_like(self.within), np.zeros_like(self.within_floor)
-        for chosen, own in _by_class(target):
-            error = loss(hidden[chosen] @ self.within[own] + self.within_floor[own], target[chosen] % PER_CLASS)
-            to_within[own], to_within_floor[own] = hidden[chosen].T @ error, error.sum(axis=0)
-            down[chosen] += error @ self.within[own].T
+        numbered, spans = _by_class(target)
+        own_hidden = hidden[numbered]
+        error = _error(self._within_class(own_hidden, spans), target[numbered] % PER_CLASS, len(target))
+        own_down = np.empty_like(own_hidden)
+        for own, span in spans:
+            np.matmul(own_hidden[span].T, error[span], out=to_within[own])
+            np.matmul(error[span], self.within[own].T, out=own_down[span])
+        if spans:
+            to_within_floor[[own for own, _ in spans]] = np.add.reduceat(error, [span.start for _, span in spans])
+        down[numbered] += own_down
         down = down.reshape(steps, lanes, STATE)
-        to_fed, to_carried = np.empty_like(fed), np.empty_like(fed)
-        later = np.zeros_like(state)
+
+        # What an error of the state after a step gives for each gate, by what it is multiplied.
+        to_fresh = (1 - keep) * (1 - fresh**2)
+        factors = np.empty((steps, lanes, 3, STATE), fed.dtype)
+        np.multiply((old - fresh) * keep, 1 - keep, out=factors[:, :, 0])
+        np.multiply(to_fresh, reset, out=factors[:, :, 2])
+        np.multiply(factors[:, :, 2] * carried, 1 - reset, out=factors[:, :, 1])
+        to_carried, errors = np.empty_like(factors), np.empty_like(old)
+        later, back = np.zeros_like(state), np.ascontiguousarray(self.over.T)
         for step in range(steps - 1, -1, -1):
-            old, keep, reset, fresh, carried = seen[step]
-            later = later + down[step]
-            to_fresh = later * (1 - keep) * (1 - fresh**2)
-            to_keep = later * (old - fresh) * keep * (1 - keep)
-            to_reset = to_fresh * carried * reset * (1 - reset)
-            to_fed[step] = np.concatenate([to_keep, to_reset, to_fresh], axis=1)
-            to_carried[step] = np.concatenate([to_keep, to_reset, to_fresh * reset], axis=1)
-            later = later * keep + to_carried[step] @ self.over.T
-        to_fed, old = to_fed.reshape(-1, 3 * STATE), np.concatenate([s[0] for s in seen])
-        to_words, flat = np.zeros_like(self.words), before.ravel()
-        order = np.argsort(flat, kind="stable")
-        starts = np.flatnonzero(np.append(True, flat[order][1:] != flat[order][:-1]))
-        to_words[flat[order][starts]] = np.add.reduceat((to_fed @ self.into.T)[order], starts)
-        to_over = old.T @ to_carried.reshape(-1, 3 * STATE)
-        to_into = embedded.reshape(-1, STATE).T @ to_fed
-        return [to_words, to_into, to_fed.sum(axis=0), to_over, to_classes, to_class_floor, to_within, to_within_floor], state
+            now = np.add(later, down[step], out=errors[step])
+            np.multiply(factors[step], now[:, None], out=to_carried[step])
+            later = to_carried[step].reshape(lanes, -1) @ back
+            later += now * keep[step]
+        to_over = old.reshape(-1, STATE).T @ to_carried.reshape(-1, 3 * STATE)
+        to_fed = to_carried
+        np.multiply(errors, to_fresh, out=to_fed[:, :, 2])
+        to_fed = to_fed.reshape(-1, 3 * STATE)
+        to_words = np.zeros_like(self.words)
+        to_words[distinct] = np.add.reduceat((to_fed @ self.into.T)[order], starts)
+        to_into = self.words[flat].T @ to_fed
+        return [to_words, to_into, _summed(to_fed), to_over, to_classes, to_class_floor, to_within, to_within_floor], state
+
+
+def _summed(rows: np.ndarray) -> np.ndarray:
+    return np.ones(len(rows), rows.dtype) @ rows
+
+
+def _log_share(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of the wanted column in each row; `logits` are used up."""
+    chosen = logits[np.arange(len(wanted)), wanted]
+    return chosen - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
+
+
+def _error(logits: np.ndarray, wanted: np.ndarray, count: int) -> np.ndarray:
+    """Gradients of the mean loss of `count` words for the logits, which are used up."""
+    if max(logits.max(), -logits.min()) > _SAFE:
+        logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits *= 1 / (count * (logits @ np.ones((logits.shape[1], 1), logits.dtype)))
+    logits[np.arange(len(wanted)), wanted] -= 1 / count
+    return logits
 
 
-def _by_class(target: np.ndarray):
-    """(places of the numbered words of a class, class), for all classes that occur."""
+def _by_class(target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Places of the numbered words in order of class, and (class, its part of them) for all that occur."""
     of = (target // PER_CLASS).astype(np.int16)
     order = np.argsort(of, kind="stable")
-    bounds = np.searchsorted(of[order], np.arange(CLASSES + 1))
-    for own in range(CLASSES):
-        if bounds[own] < bounds[own + 1]:
-            yield order[bounds[own] : bounds[own + 1]], own
+    bounds = np.searchsorted(of[order], np.arange(CLASSES + 1)).tolist()
+    return order[: bounds[-1]], [(own, slice(a, b)) for own, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
