@@ -1,6 +1,6 @@
-"""Learned models over the tweet table, built with Spark ML pipelines.
+"""Learned models over the tweet table, built with Spark ML pipelines and grouped sums.
 
-Features are hashed or counted by Spark ML transformers and the models train
+Features are hashed or counted by Spark and the models train
 on executors; the only things that reach the driver are model parameters
 (class weights, a bounded vocabulary, cluster centres), never rows.
 """
@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizerModel,
     HashingTF,
     IndexToString,
     NGram,
@@ -22,15 +21,16 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetscope.functions import text as tx
 from tweetscope.functions.time import utc_day
+from tweetscope.operators import topic_model
 from tweetscope.operators.tables import commit, read_part
-from tweetscope.session import ensure_checkpoint_dir
+from tweetscope.operators.topic_model import TopicModel
+from tweetscope.session import run_folder
 
 # Language codes the language model tells apart.
 LANGUAGE_LABELS = ["es", "en", "ca", "fr", "pt", "it", "de", "nl", "tr", "ja", "ru", "el", "eu"]
@@ -212,31 +212,25 @@ def _slot(word: Column, slots: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
 
 
-def _word_slots(tweets: DataFrame, slots: int) -> DataFrame:
-    """`tweets` with their non-empty tokens as `words` and the counts of their slots as `tf`."""
-    words = tweets.withColumn("words", tx.nonempty_tokens(F.col("text")))
-    hashed = words.withColumn("slots", F.transform("words", lambda w: _slot(w, slots).cast("string")))
-    counter = CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(slots)], inputCol="slots", outputCol="tf"
-    )
-    return counter.transform(hashed).drop("slots")
+def _word_slots(text: Column, slots: int) -> Column:
+    """The slots of a text's non-empty tokens, in order, so that the order of words doesn't matter."""
+    return F.array_sort(F.transform(tx.nonempty_tokens(text), lambda w: _slot(w, slots)))
 
 
-def fit_topics(tweets: DataFrame, k: int = TOPICS, slots: int = TOPIC_SLOTS, seed: int = 7) -> LDAModel | None:
+def fit_topics(tweets: DataFrame, k: int = TOPICS, slots: int = TOPIC_SLOTS, seed: int = 7) -> TopicModel | None:
     """An LDA model of `k` topics over every word of every tweet; None if there are no words.
 
     Words are hashed into `slots`, which bounds the model's size.
     """
-    ensure_checkpoint_dir(tweets.sparkSession)
-    # Every round of the fit reads the counts again, so the words are split before.
-    tf = _word_slots(tweets, slots).where(F.size("words") > 0).select("tf").checkpoint()
-    if tf.isEmpty():
-        return None
-    lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="tf", optimizer="online", subsamplingRate=1.0)
-    return lda.fit(tf)
+    spark = tweets.sparkSession
+    # Every round of the fit reads the slots again, so the words are split before.
+    folder = run_folder(spark, "topic-words")
+    words = tweets.select(_word_slots(F.col("text"), slots).alias("slots")).where(F.size("slots") > 0)
+    words.repartition(spark.sparkContext.defaultParallelism).write.parquet(folder)
+    return topic_model.fit(spark.read.schema("slots array<int>").parquet(folder), k, slots, seed)
 
 
-def shared_topics(spark: SparkSession, root: str, tweets: DataFrame, k: int = TOPICS) -> LDAModel | None:
+def shared_topics(spark: SparkSession, root: str, tweets: DataFrame, k: int = TOPICS) -> TopicModel | None:
     """The topics of these tweets, fitted once and kept under `root`.
 
     Every later call with the same tweets and `k` loads the same model, so topic
@@ -245,21 +239,26 @@ def shared_topics(spark: SparkSession, root: str, tweets: DataFrame, k: int = TO
     """
     count, combined = tweets.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("line_id", "text"))).first()
     key = f"{k}-{count}-{combined}"
+    schema = "key string, fit string, topic int, prior double, weights array<double>"
 
-    def kept() -> str | None:
-        return read_part(spark, root, "models", "key string, folder string").where(F.col("key") == key).agg(F.min("folder")).first()[0]
+    def kept() -> TopicModel | None:
+        rows = read_part(spark, root, "topics", schema).where(F.col("key") == key).collect()
+        first = min((row["fit"] for row in rows), default=None)
+        rows = sorted((row for row in rows if row["fit"] == first), key=lambda row: row["topic"])
+        return TopicModel(np.array([row["weights"] for row in rows]), np.array([row["prior"] for row in rows])) if rows else None
 
-    if kept() is None:
-        model = fit_topics(tweets, k)
-        if model is None:
-            return None
-        folder = f"{root}/model-{uuid.uuid4().hex}"
-        model.save(folder)
-        commit(spark, root, append={"models": spark.createDataFrame([(key, folder)], "key string, folder string")})
-    return LocalLDAModel.load(kept())
+    if (model := kept()) is not None:
+        return model
+    model = fit_topics(tweets, k)
+    if model is None:
+        return None
+    fit = uuid.uuid4().hex
+    rows = [(key, fit, i, float(model.prior[i]), model.weights[i].tolist()) for i in range(k)]
+    commit(spark, root, append={"topics": spark.createDataFrame(rows, schema)})
+    return kept()
 
 
-def assign_topics(tweets: DataFrame, model: LDAModel | None) -> DataFrame:
+def assign_topics(tweets: DataFrame, model: TopicModel | None) -> DataFrame:
     """(line_id, user_id, day, topic, probability): each tweet's most probable topic.
 
     Ties go to the smaller number.  Tweets without words have no topic.
@@ -267,16 +266,11 @@ def assign_topics(tweets: DataFrame, model: LDAModel | None) -> DataFrame:
     columns = ["line_id", "user_id", utc_day(F.col("timestamp_ms")).alias("day")]
     if model is None:
         return tweets.select(*columns, F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("probability"))
-    scored = model.transform(_word_slots(tweets, model.vocabSize()))
-    scored = scored.withColumn("shares", F.when(F.size("words") > 0, vector_to_array("topicDistribution")))
-    return scored.select(
-        *columns,
-        (F.array_position("shares", F.array_max("shares")) - 1).cast("int").alias("topic"),
-        F.array_max("shares").alias("probability"),
-    )
+    chosen = topic_model.most_probable(model)(_word_slots(F.col("text"), model.weights.shape[1]))
+    return tweets.select(*columns, chosen.alias("chosen")).select("line_id", "user_id", "day", "chosen.topic", "chosen.probability")
 
 
-def topic_clusters(tweets: DataFrame, model: LDAModel | None, top_terms: int = 10) -> DataFrame:
+def topic_clusters(tweets: DataFrame, model: TopicModel | None, top_terms: int = 10) -> DataFrame:
     """(topic, tweets, terms): the topics, their size and leading words.
 
     A slot stands for its most frequent word.  Slots that stand for stop words,
@@ -284,13 +278,15 @@ def topic_clusters(tweets: DataFrame, model: LDAModel | None, top_terms: int = 1
     """
     if model is None:
         return tweets.sparkSession.createDataFrame([], "topic int, tweets bigint, terms array<string>")
-    slots = model.vocabSize()
+    slots = model.weights.shape[1]
     words = tweets.select(F.explode(tx.nonempty_tokens(F.col("text"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     names = counts.groupBy(_slot(F.col("word"), slots).alias("term")).agg(
         F.max_by("word", F.struct("n", "word")).alias("word")
     )
-    weights = model.describeTopics(slots).select("topic", F.posexplode("termIndices").alias("rank", "term"))
+    leading = np.argsort(-model.weights, axis=1, kind="stable").tolist()
+    ranked = tweets.sparkSession.createDataFrame(list(enumerate(leading)), "topic int, terms array<int>")
+    weights = ranked.select("topic", F.posexplode("terms").alias("rank", "term"))
     order = Window.partitionBy("topic").orderBy("rank")
     topics = (
         weights.join(names.where(_telling(F.col("word"))), "term")

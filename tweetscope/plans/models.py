@@ -3,12 +3,12 @@ topics and word vectors."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.operators import models as m
 from tweetscope.operators.tables import keep_last
+from tweetscope.operators.topic_model import TopicModel
 from tweetscope.plans.common import snapshots, stored, tweets
 from tweetscope.session import shared_folder
 
@@ -42,7 +42,7 @@ def _worded_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(tweets(spark, tables_dir).select("line_id", "user_id", "timestamp_ms", "text"), "tweet_texts")
 
 
-def _topics(spark: SparkSession, captured: DataFrame, k: int) -> LDAModel | None:
+def _topics(spark: SparkSession, captured: DataFrame, k: int) -> TopicModel | None:
     """Both topic jobs share one model of a capture, kept in the shared folder."""
     return m.shared_topics(spark, f"{shared_folder(spark)}/topic-models", captured, k)
 
