@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -154,6 +155,18 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(a for a, b in linked.items() if a is not None and a == b)
 
 
+def test_hashing_a_batch_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i}" for i in range(k, k + 500)) for k in range(2000)])
+    tracemalloc.start()
+    try:
+        found = sum(len(shingles) for _, shingles in ngram_join.batch_sets(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 2000 * 496
+    assert peak < 32 << 20
+
+
 def test_lists_of_a_set_meet_those_of_every_similar_set():
     rng = np.random.default_rng(4)
     draw = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)

@@ -21,8 +21,8 @@ _BASE = 0x9E3779B97F4A7C15
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
 
-# Bytes hashed at once; bounds the working arrays to a few hundred megabytes.
-SLICE_BYTES = 2 << 20
+# Bytes hashed at once; bounds the working arrays to some tens of megabytes.
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
